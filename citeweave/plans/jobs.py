@@ -586,3 +586,43 @@ def merge_dump_into_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = D.dump_elements(load(spark, data_dir, "dump_files")).where(F.col("status") == "ok")
     records = arrived.select(*[F.col(f"record.{c}").alias(c) for c in PAPER_COLUMNS])
     return D.merge_into_papers(papers_table(spark, data_dir), records)
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def _table_files(data_dir: str, name: str) -> str:
+    # A glob naming just the table's file(s), as a stream source wants a folder
+    # or a pattern rather than a single file.
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
+def stream_ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the dump files as a stream; the per-file report once all are in."""
+    from citeweave.streaming.ingest import stream_ingest
+
+    base = fresh_path(spark, "stream-ingest")
+    return stream_ingest(
+        spark,
+        _table_files(data_dir, "dump_files"),
+        f"{base}/papers",
+        f"{base}/quarantine",
+        f"{base}/report",
+        f"{base}/checkpoint",
+    )
+
+
+def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees maintained by the paper stream, once all papers are in."""
+    from citeweave.streaming.graph import stream_degrees as run
+
+    base = fresh_path(spark, "stream-degrees")
+    return run(spark, _table_files(data_dir, "papers"), f"{base}/state", f"{base}/checkpoint")
+
+
+def stream_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component sizes maintained by the paper stream, once all papers are in."""
+    from citeweave.streaming.graph import stream_component_sizes as run
+
+    base = fresh_path(spark, "stream-components")
+    return run(spark, _table_files(data_dir, "papers"), f"{base}/state", f"{base}/checkpoint")

@@ -200,6 +200,8 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_paper_records": DUPLICATE_PAPER_RECORDS_SQL,
     "connected_components": CONNECTED_COMPONENTS_SQL,
     "component_sizes": COMPONENT_SIZES_SQL,
+    "stream_component_sizes": COMPONENT_SIZES_SQL,
+    "stream_degrees": DEGREES_SQL,
     "component_size_histogram": COMPONENT_SIZE_HISTOGRAM_SQL,
     "top_components": TOP_COMPONENTS_SQL,
     "large_components": LARGE_COMPONENTS_SQL,
