@@ -50,7 +50,9 @@ def _large_star(und: DataFrame, hot: list) -> DataFrame:
     mins = both.groupBy("u").agg(F.least(F.min("w"), F.col("u")).alias("m"))
     larger = both.where(F.col("w") > F.col("u"))
     linked = lookup_join(larger, mins, "u", "u", "inner", hot=hot)
-    return linked.select(F.col("m").alias("a"), F.col("w").alias("b")).distinct()
+    # Repeated pairs are left in: small-star's minimum ignores them and its
+    # output is deduplicated.
+    return linked.select(F.col("m").alias("a"), F.col("w").alias("b"))
 
 
 def _small_star(und: DataFrame, hot: list) -> DataFrame:

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.ids import java_string_hash
 from citeweave.graph import Graph
-from citeweave.operators.skew import DEFAULT_MAX_HOT_KEYS, hot_key_list, lookup_join
+from citeweave.operators.skew import (
+    DEFAULT_MAX_HOT_KEYS,
+    hot_key_list,
+    lookup_join,
+    sampled_hot_key_list,
+)
 
 CITES = "cites"
 # A vertex is handled as hot in edge joins from this many edge ends on.
@@ -113,7 +118,7 @@ def citation_edges(papers: DataFrame, hot: list | None = None) -> DataFrame:
 
 def closed_graph(papers: DataFrame) -> Graph:
     """The whole closed citation graph of a paper table."""
-    return Graph(vertex_table(papers), citation_edges(papers))
+    return Graph(vertex_table(papers), lambda: citation_edges(papers))
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -139,6 +144,9 @@ def hot_vertices(
 def restrict_edges(edges: DataFrame, vertex_ids: DataFrame, hot: list | None = None) -> DataFrame:
     """Edges whose two ends are both in ``vertex_ids`` (column ``id``, distinct)."""
     ids = vertex_ids.select("id")
+    if hot is None:
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("end"))
+        hot = sampled_hot_key_list(ends, "end")
     by_src = lookup_join(edges, ids, "src", "id", "left_semi", hot=hot)
     return lookup_join(by_src, ids, "dst", "id", "left_semi", hot=hot)
 
@@ -207,8 +215,7 @@ def min_degree_subgraph(graph: Graph, min_degree: int = 0) -> tuple[Graph, DataF
         )
         return Graph(vertices, graph.edges), deg
     kept = graph.vertices.join(deg.where(F.col("degree") >= min_degree), "id", "inner")
-    edges = restrict_edges(graph.edges, kept.select("id"), hot=hot_vertices(deg))
-    return Graph(kept, edges), deg
+    return Graph(kept, lambda: restrict_edges(graph.edges, kept.select("id"), hot=hot_vertices(deg))), deg
 
 
 def contract_edges(edges: DataFrame, labels: DataFrame, hot: list | None = None) -> DataFrame:
@@ -219,6 +226,9 @@ def contract_edges(edges: DataFrame, labels: DataFrame, hot: list | None = None)
     Output: ``src_group, dst_group, relationship`` ('inter-component').
     """
     lab = labels.select("id", "label").where(F.col("label").isNotNull())
+    if hot is None:
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("end"))
+        hot = sampled_hot_key_list(ends, "end")
     with_src = lookup_join(edges, lab, "src", "id", "inner", hot=hot).withColumnRenamed(
         "label", "src_group"
     )

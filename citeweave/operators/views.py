@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from citeweave.functions.text import clean_title, layout_coordinate
-from citeweave.operators.skew import lookup_join
+from citeweave.operators.skew import lookup_join, sampled_hot_key_list
 
 # Viewer style constants: every titled vertex is drawn red at size 10.
 STYLE_COLOR = "red"
@@ -63,6 +63,9 @@ def titled_edges(edges: DataFrame, vertices: DataFrame, hot: list | None = None)
     titles = vertices.where(F.col("title").isNotNull()).select(
         "id", clean_title("title").alias("t")
     )
+    if hot is None:
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("end"))
+        hot = sampled_hot_key_list(ends, "end")
     with_src = lookup_join(edges, titles, "src", "id", "inner", hot=hot).withColumnRenamed("t", "source")
     both = lookup_join(with_src, titles, "dst", "id", "inner", hot=hot).withColumnRenamed("t", "target")
     return both.select("source", "target")
@@ -77,7 +80,9 @@ def number_edges(edges: DataFrame, buckets: int = 64) -> DataFrame:
     earlier ranges (``buckets`` numbers, brought to the driver) is added. No
     step orders all edges in one partition.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    # The pairs are read three times (quantiles, range totals, numbering), so
+    # they are materialised once.
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).checkpoint(eager=True)
     bounds = sorted(set(int(b) for b in pairs.approxQuantile("src", [i / buckets for i in range(1, buckets)], 0.001)))
     bound_arr = F.array(*[F.lit(b).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")
     bucketed = pairs.withColumn("bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col("src"))))
