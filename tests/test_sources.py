@@ -113,3 +113,29 @@ def test_merge_replaces_by_id(spark):
     new = spark.createDataFrame([("a", 10), ("c", 11)], "id string, n int")
     got = sorted(map(tuple, D.merge_into_papers(old, new).collect()), key=repr)
     assert got == sorted([("a", 10), ("b", 3), (None, 4), ("c", 11)], key=repr)
+
+
+def test_salvage_files_matches_table_salvage_at_any_split(spark, scratch):
+    from citeweave.sources.raw_dumps import salvage_files
+
+    many = [dict(r, id=f"{r['id']}-{i}") for i in range(40) for r in RECORDS]
+    full = indented(many)
+    bodies = {
+        "whole.json": full,
+        "cut.json": full[: len(full) - 25],
+        "junk.json": full + "\n] }junk",
+        "bom.json": "﻿" + full,
+        "one_line.json": json.dumps(many[:5]),
+        "empty.json": "[]",
+    }
+    for name, body in bodies.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+    want = sorted(map(tuple, D.salvage_records(dumps_df(spark, bodies)).collect()), key=repr)
+    for split in ("2000", "134217728"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = salvage_files(spark, scratch).withColumn("file_name", F.regexp_extract("file_name", r"([^/]+)$", 1))
+            assert sorted(map(tuple, got.collect()), key=repr) == want, split
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
