@@ -139,3 +139,18 @@ def test_salvage_files_matches_table_salvage_at_any_split(spark, scratch):
             assert sorted(map(tuple, got.collect()), key=repr) == want, split
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_run_reads_json_dump_and_exports(spark, scratch):
+    from citeweave.plans.run import run
+
+    many = [dict(r, id=f"{r['id']}-{i}", references=[f"p1-{(i + 1) % 60}"]) for i in range(60) for r in RECORDS]
+    with open(f"{scratch}/dump.json", "w", encoding="utf-8") as f:
+        f.write(indented(many))
+    files = {r.file_suffix: r.records for r in run(spark, f"{scratch}/dump.json", f"{scratch}/out/g", min_size=50).collect()}
+    assert files == {"_vertices.json": 1, "_edges.json": 0, "_components.json": 1}
+    files = {
+        r.file_suffix: r.records
+        for r in run(spark, f"{scratch}/dump.json", f"{scratch}/out2/g", mode="whole", fmt="csv").collect()
+    }
+    assert files == {"_edges.csv": 180, "_metadata.csv": 180}
