@@ -80,24 +80,21 @@ def size_histogram(sizes: DataFrame) -> DataFrame:
 def duplicate_records(papers: DataFrame) -> DataFrame:
     """Paper ids in two or more rows: row count, distinct row count and max n_citation.
 
-    Rows compare on every column, nested values included, with nulls equal.
-    Identical rows combine map-side before the shuffle.
+    Ids are counted first (a small aggregate that combines map-side); only the
+    rows of repeated ids are then compared on every column, nested values
+    included, with nulls equal. So the full rows of the table never shuffle,
+    just those of repeated ids.
     """
-    cols = papers.columns
-    copies = (
-        papers.where(F.col("id").isNotNull())
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    return (
-        copies.groupBy("id")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_distinct"),
-            F.max("n_citation").alias("max_n_citation"),
-        )
+    with_id = papers.where(F.col("id").isNotNull())
+    repeated = (
+        with_id.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("n_citation").alias("max_n_citation"))
         .where(F.col("n_rows") >= 2)
     )
+    rows = lookup_join(with_id, repeated.select("id"), "id", "id", "left_semi")
+    distinct_rows = rows.groupBy(*papers.columns).agg(F.count(F.lit(1)).alias("copies"))
+    n_distinct = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return repeated.join(n_distinct, "id").select("id", "n_rows", "n_distinct", "max_n_citation")
 
 
 def null_id_rows(papers: DataFrame) -> DataFrame:

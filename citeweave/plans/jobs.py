@@ -19,6 +19,7 @@ from citeweave.operators import components as C
 from citeweave.operators import graph as G
 from citeweave.operators import stats as S
 from citeweave.operators import views as V
+from citeweave.operators.skew import lookup_join
 from citeweave.plans import build as B
 from citeweave.schema import CORE_COLUMNS, METADATA_COLUMNS, PAPER_COLUMNS
 from citeweave.session import fresh_path
@@ -393,7 +394,8 @@ def papers_with_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper row with its open-graph component."""
     papers, _, labels = _open_labels(spark, data_dir)
     rows = G.paper_vertices(papers)
-    return rows.join(labels, "id").select("component", "paper_id", "title", "year")
+    # Rows of one paper id repeat, so the join is skew-safe on the vertex id.
+    return lookup_join(rows, labels, "id", "id", "inner").select("component", "paper_id", "title", "year")
 
 
 def titled_component_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -533,7 +535,9 @@ def components_export_json(spark: SparkSession, data_dir: str, min_size: int = M
 def notebook_sigma_export(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The notebook run: open graph, titled component preview, viewer document."""
     papers, g, labels = _open_labels(spark, data_dir)
-    rows = G.paper_vertices(papers).join(labels, "id").select("component", "paper_id", "title", "year")
+    rows = lookup_join(G.paper_vertices(papers), labels, "id", "id", "inner").select(
+        "component", "paper_id", "title", "year"
+    )
     for r in rows.orderBy("component", "paper_id", F.col("title").asc_nulls_last()).limit(PREVIEW_ROWS).collect():
         log.info("%s", r)
     vertices = G.vertex_table(papers)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,14 +68,24 @@ def _section_lines(spark: SparkSession, section: Section) -> list[DataFrame]:
 
 
 def write_document(spark: SparkSession, sections: list[Section], path: str) -> None:
-    """Write the sections as one JSON document laid out over ordered part files."""
-    lines: list[DataFrame] = []
-    for s in sections:
-        lines.extend(_section_lines(spark, s))
-    out = lines[0]
-    for df in lines[1:]:
-        out = out.union(df)
-    out.write.text(path)
+    """Write the sections as one JSON document laid out over ordered part files.
+
+    Each section's records are read three times (first key, first record, the
+    rest), so they are persisted for the write and released after it; a lost
+    executor's share is recomputed from the lineage.
+    """
+    kept = [Section(s.opening, s.records.persist(StorageLevel.MEMORY_AND_DISK), s.keys, s.closing, s.mult) for s in sections]
+    try:
+        lines: list[DataFrame] = []
+        for s in kept:
+            lines.extend(_section_lines(spark, s))
+        out = lines[0]
+        for df in lines[1:]:
+            out = out.union(df)
+        out.write.text(path)
+    finally:
+        for s in kept:
+            s.records.unpersist()
 
 
 def write_json_array(

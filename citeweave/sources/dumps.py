@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeweave.schema import PAPER_COLUMNS, PAPER_SCHEMA
+from citeweave.operators.skew import lookup_join
 from citeweave.sinks.files import part_index
 from citeweave.sources.scan import split_array
 
@@ -192,5 +193,5 @@ def merge_into_papers(papers: DataFrame, arrived: DataFrame) -> DataFrame:
     are, since they match nothing.
     """
     new_ids = arrived.where(F.col("id").isNotNull()).select("id").distinct()
-    kept = papers.join(new_ids, "id", "left_anti").select(*papers.columns)
+    kept = lookup_join(papers, new_ids, "id", "id", "left_anti").select(*papers.columns)
     return kept.unionByName(arrived.select(*papers.columns))
