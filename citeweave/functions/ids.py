@@ -39,3 +39,21 @@ def java_string_hash(col: Column | str) -> Column:
 def with_vertex_id(df: DataFrame, col: str = "id", out: str = "vertex_id") -> DataFrame:
     """Add the vertex id of string column ``col`` as ``out``."""
     return df.withColumn(out, java_string_hash(col))
+
+
+JAVA32 = "java32"
+NATURAL = "natural"
+
+
+def vertex_key(col: Column | str, id_scheme: str = JAVA32) -> Column:
+    """The vertex id of a paper id under ``id_scheme``.
+
+    ``java32`` is the 32-bit hash above: numeric ids as graph viewers expect,
+    at the price of rare collisions that merge papers. ``natural`` keeps the
+    paper id string itself, so no two papers ever share a vertex.
+    """
+    if id_scheme == JAVA32:
+        return java_string_hash(col)
+    if id_scheme == NATURAL:
+        return F.col(col) if isinstance(col, str) else col
+    raise ValueError(f"unknown id scheme {id_scheme}")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.ids import java_string_hash
+from citeweave.functions.ids import JAVA32, vertex_key
 from citeweave.graph import Graph
 from citeweave.operators.skew import (
     DEFAULT_MAX_HOT_KEYS,
@@ -45,27 +45,27 @@ def _attrs_key() -> Column:
     )
 
 
-def paper_vertices(papers: DataFrame) -> DataFrame:
+def paper_vertices(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """One vertex row per paper row with a non-null id; repeats stay."""
     return papers.where(F.col("id").isNotNull()).select(
-        java_string_hash("id").alias("id"),
+        vertex_key("id", id_scheme).alias("id"),
         F.col("id").alias("paper_id"),
         "title",
         "year",
     )
 
 
-def paper_ids(papers: DataFrame) -> DataFrame:
+def paper_ids(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """One row per distinct non-null paper id: ``paper_id, vertex_id``."""
     return (
         papers.where(F.col("id").isNotNull())
         .select(F.col("id").alias("paper_id"))
         .distinct()
-        .withColumn("vertex_id", java_string_hash("paper_id"))
+        .withColumn("vertex_id", vertex_key("paper_id", id_scheme))
     )
 
 
-def vertex_table(papers: DataFrame) -> DataFrame:
+def vertex_table(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """One row per vertex of the dump: ``id, paper_id, title, year``.
 
     When several rows or colliding paper ids share a vertex, ``paper_id`` is the
@@ -74,33 +74,33 @@ def vertex_table(papers: DataFrame) -> DataFrame:
     """
     return (
         papers.where(F.col("id").isNotNull())
-        .select(java_string_hash("id").alias("id"), _attrs_key().alias("k"))
+        .select(vertex_key("id", id_scheme).alias("id"), _attrs_key().alias("k"))
         .groupBy("id")
         .agg(F.min("k").alias("k"))
         .select("id", "k.paper_id", "k.title", "k.year")
     )
 
 
-def cited_references(papers: DataFrame) -> DataFrame:
+def cited_references(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """One row per non-null reference of a row with non-null id: ``src, ref``."""
     return (
         papers.where(F.col("id").isNotNull() & F.col("references").isNotNull())
         .select(
-            java_string_hash("id").alias("src"),
+            vertex_key("id", id_scheme).alias("src"),
             F.explode("references").alias("ref"),
         )
         .where(F.col("ref").isNotNull())
     )
 
 
-def all_edges(papers: DataFrame) -> DataFrame:
+def all_edges(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """Open edges: one ``cites`` edge per reference, absent papers included."""
-    return cited_references(papers).select(
-        "src", java_string_hash("ref").alias("dst"), F.lit(CITES).alias("relationship")
+    return cited_references(papers, id_scheme).select(
+        "src", vertex_key("ref", id_scheme).alias("dst"), F.lit(CITES).alias("relationship")
     )
 
 
-def citation_edges(papers: DataFrame, hot: list | None = None) -> DataFrame:
+def citation_edges(papers: DataFrame, hot: list | None = None, id_scheme: str = JAVA32) -> DataFrame:
     """Closed edges: references equal to some paper id of the dump.
 
     Matching is on the exact string before hashing, so a reference whose hash
@@ -108,17 +108,17 @@ def citation_edges(papers: DataFrame, hot: list | None = None) -> DataFrame:
     is skewed (one paper can be cited by a tenth of all rows), so it runs as a
     ``lookup_join`` that broadcasts only the hottest cited ids.
     """
-    refs = cited_references(papers)
-    ids = paper_ids(papers)
+    refs = cited_references(papers, id_scheme)
+    ids = paper_ids(papers, id_scheme)
     joined = lookup_join(refs, ids, "ref", "paper_id", "inner", hot=hot)
     return joined.select(
         "src", F.col("vertex_id").alias("dst"), F.lit(CITES).alias("relationship")
     )
 
 
-def closed_graph(papers: DataFrame) -> Graph:
+def closed_graph(papers: DataFrame, id_scheme: str = JAVA32) -> Graph:
     """The whole closed citation graph of a paper table."""
-    return Graph(vertex_table(papers), lambda: citation_edges(papers))
+    return Graph(vertex_table(papers, id_scheme), lambda: citation_edges(papers, id_scheme=id_scheme))
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -193,10 +193,10 @@ def assemble_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def open_graph(papers: DataFrame) -> Graph:
+def open_graph(papers: DataFrame, id_scheme: str = JAVA32) -> Graph:
     """The open graph: closed vertices plus placeholders for absent cited papers."""
-    edges = all_edges(papers)
-    return Graph(assemble_vertices(vertex_table(papers), edges), edges)
+    edges = all_edges(papers, id_scheme)
+    return Graph(assemble_vertices(vertex_table(papers, id_scheme), edges), edges)
 
 
 def min_degree_subgraph(graph: Graph, min_degree: int = 0) -> tuple[Graph, DataFrame]:

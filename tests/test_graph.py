@@ -77,3 +77,18 @@ def test_contract_edges_by_year(spark):
     got = Counter((r.src_group, r.dst_group) for r in G.contract_edges(g.edges, years).collect())
     # d's year is null, so its self-loop goes; c's year is 2003.
     assert got == Counter({(2001, 2002): 2, (2002, 2003): 1, (2005, 2006): 1})
+
+
+def test_natural_ids_keep_colliding_papers_apart(spark):
+    from citeweave.operators import components as C
+
+    papers = spark.createDataFrame(
+        [("Aa", "first", 1, ["BB"]), ("BB", "second", 2, None), ("c", "third", 3, ["Aa", "zz"])],
+        "id string, title string, year bigint, `references` array<string>",
+    )
+    g = G.closed_graph(papers, id_scheme="natural")
+    assert sorted(r.id for r in g.vertices.collect()) == ["Aa", "BB", "c"]
+    assert sorted((r.src, r.dst) for r in g.edges.collect()) == [("Aa", "BB"), ("c", "Aa")]
+    labels = {r.id: r.component for r in C.graph_components(g).collect()}
+    assert labels == {"Aa": "Aa", "BB": "Aa", "c": "Aa"}
+    assert G.closed_graph(papers).vertices.count() == 2
