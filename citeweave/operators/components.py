@@ -41,29 +41,58 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(und: DataFrame, hot: list) -> DataFrame:
+def _large_star(und: DataFrame, hubs: list) -> DataFrame:
     # Each vertex u links every larger neighbour to the minimum of u and its
-    # neighbours.
+    # neighbours. Ordinary vertices get that minimum from one windowed pass
+    # (a single shuffle); hubs, whose neighbourhoods would make one window
+    # group huge, get it from an aggregate joined map-side by broadcast.
     both = und.select(F.col("a").alias("u"), F.col("b").alias("w")).unionByName(
         und.select(F.col("b").alias("u"), F.col("a").alias("w"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("w"), F.col("u")).alias("m"))
-    larger = both.where(F.col("w") > F.col("u"))
-    linked = lookup_join(larger, mins, "u", "u", "inner", hot=hot)
+    by_u = Window.partitionBy("u")
+    cold = _split(both, "u", hubs, hot=False)
+    out = (
+        cold.withColumn("m", F.least(F.min("w").over(by_u), F.col("u")))
+        .where(F.col("w") > F.col("u"))
+        .select(F.col("m").alias("a"), F.col("w").alias("b"))
+    )
+    if hubs:
+        hot = _split(both, "u", hubs, hot=True)
+        mins = hot.groupBy("u").agg(F.least(F.min("w"), F.col("u")).alias("m"))
+        linked = hot.where(F.col("w") > F.col("u")).join(F.broadcast(mins), "u")
+        out = out.unionByName(linked.select(F.col("m").alias("a"), F.col("w").alias("b")))
     # Repeated pairs are left in: small-star's minimum ignores them and its
     # output is deduplicated.
-    return linked.select(F.col("m").alias("a"), F.col("w").alias("b"))
+    return out
 
 
-def _small_star(und: DataFrame, hot: list) -> DataFrame:
+def _small_star(und: DataFrame, hubs: list) -> DataFrame:
     # Each vertex b links itself and its smaller neighbours to the least of them.
-    mins = und.groupBy("b").agg(F.min("a").alias("m"))
-    linked = lookup_join(und, mins, "b", "b", "inner", hot=hot)
-    spokes = linked.where(F.col("a") != F.col("m")).select(
-        F.col("m").alias("a"), F.col("a").alias("b")
+    by_b = Window.partitionBy("b")
+    cold = _split(und, "b", hubs, hot=False).withColumn("m", F.min("a").over(by_b))
+    parts = [cold]
+    if hubs:
+        hot = _split(und, "b", hubs, hot=True)
+        mins = hot.groupBy("b").agg(F.min("a").alias("m"))
+        parts.append(hot.join(F.broadcast(mins), "b").select("a", "b", "m"))
+    linked = parts[0].select("a", "b", "m")
+    for p in parts[1:]:
+        linked = linked.unionByName(p)
+    pairs = F.explode(
+        F.array(
+            F.struct(F.col("m").alias("x"), F.col("a").alias("y")),
+            F.struct(F.col("m").alias("x"), F.col("b").alias("y")),
+        )
     )
-    centre = mins.select(F.col("m").alias("a"), F.col("b"))
-    return spokes.unionByName(centre).distinct()
+    out = linked.select(pairs.alias("p")).select(F.col("p.x").alias("a"), F.col("p.y").alias("b"))
+    return out.where(F.col("a") != F.col("b")).distinct()
+
+
+def _split(df: DataFrame, key: str, hubs: list, hot: bool) -> DataFrame:
+    if not hubs:
+        return df
+    is_hub = F.col(key).isin(list(hubs))
+    return df.where(is_hub) if hot else df.where(~is_hub)
 
 
 def _round_state(und: DataFrame, hub_degree: int, max_hubs: int) -> tuple[bool, list]:
@@ -116,14 +145,18 @@ def star_edges(
 
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = MAX_ROUNDS,
+    hub_degree: int = HOT_DEGREE,
 ) -> DataFrame:
     """Label each vertex (``vertices.id``, distinct) with its component.
 
     Edges are read as undirected; ends outside ``vertices`` still connect.
-    Output: ``id, component`` for every id of ``vertices``.
+    Vertices with ``hub_degree`` or more neighbours in a round take the
+    broadcast path. Output: ``id, component`` for every id of ``vertices``.
     """
-    stars = star_edges(edges, max_rounds)
+    stars = star_edges(edges, max_rounds, hub_degree)
     labels = stars.select(F.col("b").alias("id"), F.col("a").alias("component")).unionByName(
         stars.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
     )

@@ -108,3 +108,17 @@ def test_lookup_join_hot_path_equals_plain_join(spark):
         for df in (split, sampled):
             cols = ["n", "k", "v"] if how in ("inner", "left") else ["n", "k"]
             assert sorted(map(tuple, df.select(*cols).collect()), key=repr) == plain, how
+
+
+def test_hub_path_gives_the_same_labels(spark):
+    # Two hubs joined by a path, plus a ring: every round has hub vertices.
+    star_a = [(0, k) for k in range(1, 120)]
+    star_b = [(500, 500 + k) for k in range(1, 90)]
+    bridge = [(119, 300), (300, 301), (301, 589)]
+    ring = [(1000 + k, 1000 + (k + 1) % 40) for k in range(40)]
+    edges = star_a + star_b + bridge + ring
+    verts = sorted({v for e in edges for v in e} | {7777})
+    vdf = spark.createDataFrame([(v,) for v in verts], "id bigint")
+    edf = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.id: r.component for r in C.connected_components(vdf, edf, hub_degree=3).collect()}
+    assert got == bfs_labels(verts, edges)
