@@ -167,9 +167,14 @@ def connected_components(
     )
 
 
-def graph_components(graph: Graph, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component labels of every vertex of ``graph``."""
-    return connected_components(graph.vertices, graph.edges, max_rounds)
+def graph_components(graph: Graph, max_rounds: int = MAX_ROUNDS, materialize: bool = False) -> DataFrame:
+    """Component labels of every vertex of ``graph``.
+
+    With ``materialize`` the labels are checkpointed, for callers that read
+    them several times (sizes, members, reports) instead of rebuilding them.
+    """
+    labels = connected_components(graph.vertices, graph.edges, max_rounds)
+    return _materialize(labels) if materialize else labels
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class ComponentBuild:
 def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) -> ComponentBuild:
     """Find components of the closed graph and keep those of ``min_size`` or more."""
     closed = G.closed_graph(papers)
-    labels = C.graph_components(closed)
+    labels = C.graph_components(closed, materialize=True)
     sizes = C.component_sizes(labels)
     kept = C.large_components(sizes, min_size)
     members = C.component_members(closed, labels, sizes, min_size)

@@ -21,7 +21,7 @@ from citeweave.operators import stats as S
 from citeweave.operators import views as V
 from citeweave.operators.skew import lookup_join
 from citeweave.plans import build as B
-from citeweave.schema import CORE_COLUMNS, METADATA_COLUMNS, PAPER_COLUMNS
+from citeweave.schema import CORE_COLUMNS, DUMP_FILE_SCHEMA, METADATA_COLUMNS, PAPER_COLUMNS, PAPER_SCHEMA
 from citeweave.session import fresh_path
 from citeweave.sinks import export as X
 from citeweave.sources import dumps as D
@@ -35,9 +35,13 @@ FILTER_THEN_COMPONENT_SIZE = 5
 PREVIEW_ROWS = 10
 
 
+_SCHEMAS = {"papers": PAPER_SCHEMA, "dump_files": DUMP_FILE_SCHEMA}
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` of ``data_dir``, under its fixed schema when it has one."""
+    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def papers_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,10 +297,10 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 # Components ------------------------------------------------------------------
 
 
-def _closed_labels(spark: SparkSession, data_dir: str):
+def _closed_labels(spark: SparkSession, data_dir: str, materialize: bool = False):
     papers = graph_papers(spark, data_dir)
     g = G.closed_graph(papers)
-    return papers, g, C.graph_components(g)
+    return papers, g, C.graph_components(g, materialize=materialize)
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,13 +337,13 @@ def large_component_count(
 
 def component_members(spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE) -> DataFrame:
     """Linked vertices of components of at least ``min_size`` vertices."""
-    _, g, labels = _closed_labels(spark, data_dir)
+    _, g, labels = _closed_labels(spark, data_dir, materialize=True)
     return C.component_members(g, labels, C.component_sizes(labels), min_size)
 
 
 def component_papers(spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE) -> DataFrame:
     """Paper ids of each component of at least ``min_size`` vertices."""
-    papers, g, labels = _closed_labels(spark, data_dir)
+    papers, g, labels = _closed_labels(spark, data_dir, materialize=True)
     members = C.component_members(g, labels, C.component_sizes(labels), min_size)
     return C.component_papers(members, G.paper_ids(papers))
 
@@ -356,7 +360,7 @@ def build_components(spark: SparkSession, data_dir: str, min_size: int = MIN_COM
 
 def largest_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The papers of the largest component (ties to the lower label)."""
-    _, g, labels = _closed_labels(spark, data_dir)
+    _, g, labels = _closed_labels(spark, data_dir, materialize=True)
     top = C.top_components(C.component_sizes(labels), 1).first()
     if top is None:
         return g.vertices.select(F.col("id").alias("component"), "id", "paper_id", "title", "year").limit(0)
@@ -377,10 +381,10 @@ def degree_then_components(
     return C.labels_with_sizes(labels, C.large_components(sizes, min_size)).select("id", "component", "size")
 
 
-def _open_labels(spark: SparkSession, data_dir: str):
+def _open_labels(spark: SparkSession, data_dir: str, materialize: bool = False):
     papers = graph_papers(spark, data_dir)
     g = G.open_graph(papers)
-    return papers, g, C.graph_components(g)
+    return papers, g, C.graph_components(g, materialize=materialize)
 
 
 def open_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,11 +538,13 @@ def components_export_json(spark: SparkSession, data_dir: str, min_size: int = M
 
 def notebook_sigma_export(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The notebook run: open graph, titled component preview, viewer document."""
-    papers, g, labels = _open_labels(spark, data_dir)
+    papers, g, labels = _open_labels(spark, data_dir, materialize=True)
+    log.info("paper schema: %s", papers_table(spark, data_dir).schema.simpleString())
     rows = lookup_join(G.paper_vertices(papers), labels, "id", "id", "inner").select(
         "component", "paper_id", "title", "year"
     )
-    for r in rows.orderBy("component", "paper_id", F.col("title").asc_nulls_last()).limit(PREVIEW_ROWS).collect():
+    order = [F.col("component"), F.col("paper_id"), F.col("title").asc_nulls_last(), F.col("year").asc_nulls_last()]
+    for r in rows.orderBy(*order).limit(PREVIEW_ROWS).collect():
         log.info("%s", r)
     vertices = G.vertex_table(papers)
     nodes = X.write_sigma(spark, vertices, g.edges, _out(spark) + "_sigma.json", seed)
