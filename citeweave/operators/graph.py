@@ -33,7 +33,7 @@ HOT_DEGREE = 20000
 VERTEX_COLUMNS = ["id", "paper_id", "title", "year"]
 
 
-def _attrs_key() -> Column:
+def _attrs_key(*extra: Column) -> Column:
     # Lowest paper id first; among its rows, a present title and year win, then
     # the lowest of them, so every vertex's attributes come from one row.
     return F.struct(
@@ -42,6 +42,7 @@ def _attrs_key() -> Column:
         F.col("title").alias("title"),
         F.col("year").isNull().alias("no_year"),
         F.col("year").alias("year"),
+        *extra,
     )
 
 
@@ -65,6 +66,22 @@ def paper_ids(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     )
 
 
+def vertex_attributes(papers: DataFrame, columns: dict, id_scheme: str = JAVA32) -> DataFrame:
+    """Like ``vertex_table`` with more attributes taken from the same chosen row.
+
+    ``columns`` maps output names to column expressions of ``papers``; they
+    only break ties between rows the vertex rule already ranks equal.
+    """
+    k = _attrs_key(*[expr.alias(name) for name, expr in columns.items()])
+    return (
+        papers.where(F.col("id").isNotNull())
+        .select(vertex_key("id", id_scheme).alias("id"), k.alias("k"))
+        .groupBy("id")
+        .agg(F.min("k").alias("k"))
+        .select("id", "k.paper_id", "k.title", "k.year", *[f"k.{n}" for n in columns])
+    )
+
+
 def vertex_table(papers: DataFrame, id_scheme: str = JAVA32) -> DataFrame:
     """One row per vertex of the dump: ``id, paper_id, title, year``.
 

@@ -132,3 +132,31 @@ def reference_resolution(papers: DataFrame, paper_ids: DataFrame, row_key: str =
         "n_self",
         "null_list",
     )
+
+
+def component_summary(labels: DataFrame, vertices: DataFrame, edges: DataFrame, hot: list | None = None) -> DataFrame:
+    """Per component: ``component, size, n_edges, first_year, last_year``.
+
+    Sizes and years come from the labels joined to the vertices (one row per
+    vertex on both sides); edges are counted at their citing end's label, so
+    a component's edges are counted where they lie. Both counts combine
+    map-side, so the giant component costs no more than the others.
+    """
+    with_years = labels.join(vertices.select("id", "year"), "id")
+    per_vertex = with_years.groupBy("component").agg(
+        F.count(F.lit(1)).alias("size"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    edge_labels = lookup_join(edges.select("src"), labels, "src", "id", "inner", hot=hot)
+    per_edge = edge_labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))
+    return per_vertex.join(per_edge, "component", "left").select(
+        "component",
+        "size",
+        F.coalesce(F.col("n_edges"), F.lit(0)).cast("bigint").alias("n_edges"),
+        "first_year",
+        "last_year",
+    )
+
+
+def group_citation_counts(group_edges: DataFrame) -> DataFrame:
+    """Citations between groups: ``src_group, dst_group, n_citations``."""
+    return group_edges.groupBy("src_group", "dst_group").agg(F.count(F.lit(1)).alias("n_citations"))

@@ -636,3 +636,28 @@ def stream_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = fresh_path(spark, "stream-components")
     return run(spark, _table_files(data_dir, "papers"), f"{base}/state", f"{base}/checkpoint")
+
+
+# Further reports ---------------------------------------------------------------
+
+
+def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed-graph component: size, internal edges and year span."""
+    papers, g, labels = _closed_labels(spark, data_dir, materialize=True)
+    return S.component_summary(labels, g.vertices, g.edges)
+
+
+def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations between venues: closed edges mapped to the venues of both ends.
+
+    A vertex's venue is ``venue.raw`` of the row its title and year come from;
+    edges with a missing or empty venue at either end, or within one venue,
+    are dropped. One row per (citing venue, cited venue) with its count.
+    """
+    papers = load(spark, data_dir, "papers").select(*CORE_COLUMNS, "venue")
+    venues = G.vertex_attributes(papers, {"venue": F.col("venue.raw")})
+    labels = venues.select("id", F.when(F.col("venue") != "", F.col("venue")).alias("label"))
+    crossing = G.contract_edges(G.citation_edges(papers), labels)
+    return S.group_citation_counts(crossing).select(
+        F.col("src_group").alias("src_venue"), F.col("dst_group").alias("dst_venue"), "n_citations"
+    )

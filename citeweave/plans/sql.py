@@ -169,7 +169,27 @@ SELECT frag_id, json,
        WHEN coalesce(try(json_valid(json)), false) THEN 'fixed' ELSE 'invalid' END AS status
 FROM cut"""
 
+COMPONENT_SUMMARY_SQL = f"""{_CLOSED_CC},
+per_vertex AS (SELECT cc.component, count(*) AS size, min(vt.year) AS first_year, max(vt.year) AS last_year
+               FROM cc JOIN vt ON vt.id = cc.id GROUP BY cc.component),
+per_edge AS (SELECT cc.component, count(*) AS n_edges FROM closed JOIN cc ON cc.id = closed.src GROUP BY cc.component)
+SELECT component, size, coalesce(n_edges, 0) AS n_edges, first_year, last_year
+FROM per_vertex LEFT JOIN per_edge USING (component)"""
+VENUE_CITATION_GRAPH_SQL = f"""WITH {_BASE},
+vv AS (
+  SELECT id, venue FROM (
+    SELECT {_hash('id')} AS id, CASE WHEN venue.raw <> '' THEN venue.raw END AS venue,
+           row_number() OVER (PARTITION BY {_hash('id')}
+                              ORDER BY id, title IS NULL, title, year IS NULL, year, venue.raw NULLS FIRST) AS rn
+    FROM p) WHERE rn = 1)
+SELECT s.venue AS src_venue, d.venue AS dst_venue, count(*) AS n_citations
+FROM closed JOIN vv s ON s.id = closed.src JOIN vv d ON d.id = closed.dst
+WHERE s.venue IS NOT NULL AND d.venue IS NOT NULL AND s.venue <> d.venue
+GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
+    "component_summary": COMPONENT_SUMMARY_SQL,
+    "venue_citation_graph": VENUE_CITATION_GRAPH_SQL,
     "vertex_ids": VERTEX_IDS_SQL,
     "paper_vertices": PAPER_VERTICES_SQL,
     "all_edges": ALL_EDGES_SQL,
