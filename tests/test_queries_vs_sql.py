@@ -8,7 +8,7 @@ import pytest
 from citeweave.plans import jobs
 from citeweave.plans.sql import ORACLE_SQL
 
-FOLDERS = ["sf0.001"]
+FOLDERS = ["sf0.001", "odd"]
 
 
 def norm(v):

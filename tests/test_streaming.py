@@ -46,3 +46,29 @@ def test_ingest_stream_matches_batch(spark, data_root, scratch):
     want = ingest_dumps(dumps, f"{scratch}/bp", f"{scratch}/bq")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{scratch}/p").count() == spark.read.parquet(f"{scratch}/bp").count()
+
+
+def test_degree_stream_survives_a_failed_batch(spark, data_root, scratch):
+    from citeweave.schema import PAPER_SCHEMA
+    from citeweave.streaming.graph import degrees_batch
+    from citeweave.streaming.state import file_stream, run_available
+
+    papers = spark.read.parquet(os.path.join(data_root, "sf0.001", "papers.parquet"))
+    landing = f"{scratch}/landing"
+    split_into_files(papers, landing, 3)
+    source = f"{landing}/arrival-*/*.parquet"
+    state, ck = f"{scratch}/state", f"{scratch}/ck"
+
+    def crash_after_writing(df, batch_id):
+        # A made-up failure: the batch's state is written, its commit is not.
+        degrees_batch(spark, df, batch_id, state)
+        if batch_id == 1:
+            raise RuntimeError("simulated executor loss")
+
+    try:
+        run_available(file_stream(spark, source, PAPER_SCHEMA, 1), crash_after_writing, ck)
+    except Exception:
+        pass
+    got = stream_degrees(spark, source, state, ck, max_files_per_trigger=1)
+    want = G.degrees(G.citation_edges(papers))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
