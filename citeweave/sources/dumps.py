@@ -16,7 +16,10 @@ array belongs) is flagged by the parser's corrupt-record column.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +27,14 @@ from pyspark.sql import types as T
 from citeweave.schema import PAPER_COLUMNS, PAPER_SCHEMA
 from citeweave.operators.skew import lookup_join
 from citeweave.sinks.files import part_index
+from citeweave.sources import scan
 from citeweave.sources.scan import split_array
 
+# Ship the scanner and this module's UDFs to Python workers by value, so
+# executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(scan)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ITEM = T.StructType(
     [
         T.StructField("element_no", T.LongType()),

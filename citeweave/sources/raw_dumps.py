@@ -15,14 +15,23 @@ A dump with no separator (written on one line) is one piece, read by one task.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeweave.schema import PAPER_SCHEMA
+from citeweave.sources import scan
 from citeweave.sources.scan import split_array
 
+# Ship the scanner and this module's UDFs to Python workers by value, so
+# executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(scan)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SEPARATOR = "\n  {"
 
 _CORRUPT = "_corrupt_record"
