@@ -187,7 +187,82 @@ FROM closed JOIN vv s ON s.id = closed.src JOIN vv d ON d.id = closed.dst
 WHERE s.venue IS NOT NULL AND d.venue IS NOT NULL AND s.venue <> d.venue
 GROUP BY 1, 2"""
 
+_RESTRICTED = f"""restricted AS (
+  SELECT src, {_hash('ref')} AS dst FROM refs
+  WHERE {_hash('ref')} IN (SELECT vertex_id FROM ids))"""
+_LAYOUT = (
+    "CAST('0x' || substr(md5('{seed}:{axis}:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296 * {extent}"
+)
+NUMBER_EDGES_SQL = f"""WITH {_BASE}, {_RESTRICTED}
+SELECT 'e' || CAST(row_number() OVER (ORDER BY src, dst) - 1 AS VARCHAR) AS edge_id, src AS source, dst AS target
+FROM restricted"""
+RANDOM_LAYOUT_SQL = f"""WITH {_BASE}
+SELECT id, {_LAYOUT.format(seed=0, axis='x', extent=800)} AS x, {_LAYOUT.format(seed=0, axis='y', extent=600)} AS y,
+       3::INTEGER AS size FROM vt"""
+EXPORT_VERTICES_JSON_SQL = f"""WITH {_BASE} SELECT id, title AS label FROM vt
+WHERE paper_id IS NOT NULL AND title IS NOT NULL"""
+EXPORT_EDGES_JSON_SQL = f"WITH {_BASE} SELECT src AS source, dst AS target FROM closed"
+EXPORT_EDGES_CSV_SQL = TITLED_EDGES_SQL
+EXPORT_METADATA_CSV_SQL = f"""WITH {_BASE} SELECT {_CLEAN.format(t='title')} AS id, 'red' AS color, 10::INTEGER AS size
+FROM vt WHERE paper_id IS NOT NULL AND title IS NOT NULL"""
+EXPORT_COMPONENT_VERTICES_JSON_SQL = f"{_CLOSED_CC}, {_SIZES} SELECT component AS id FROM sizes WHERE size >= 50"
+EXPORT_COMPONENT_METADATA_CSV_SQL = f"""{_CLOSED_CC}, {_SIZES}
+SELECT component AS id, 'red' AS color, 10::INTEGER AS size FROM sizes WHERE size >= 50"""
+EXPORT_COMPONENT_EDGES_CSV_SQL = f"""WITH {_BASE}, {_YEAR_EDGES}
+SELECT src_group AS source, dst_group AS target FROM year_edges"""
+EXPORT_COMPONENT_GROUPS_SQL = f"""{_CLOSED_CC}, {_SIZES}, {_MEMBERS.format(min_size=50)}
+SELECT component AS componentId, list_sort(list(DISTINCT paper_id)) AS papers
+FROM members JOIN ids ON ids.vertex_id = members.id GROUP BY component"""
+EXPORT_NODE_LINK_SQL = f"WITH {_BASE} SELECT src AS source, dst AS target, 'cites' AS relationship FROM closed"
+EXPORT_SIGMA_SQL = f"""WITH {_BASE}
+SELECT id, title AS label, {_LAYOUT.format(seed=0, axis='x', extent=800)} AS x,
+       {_LAYOUT.format(seed=0, axis='y', extent=600)} AS y, 3::INTEGER AS size FROM vt"""
+EXPORT_GRAPH_SQL = f"""WITH {_BASE}
+SELECT '_vertices.json' AS file_suffix, count(*) AS records FROM vt WHERE paper_id IS NOT NULL AND title IS NOT NULL
+UNION ALL SELECT '_edges.json', count(*) FROM closed"""
+WHOLE_GRAPH_EXPORT_JSON_SQL = f"""WITH {_BASE}
+SELECT (SELECT count(*) FROM vt) AS vertices, (SELECT count(*) FROM closed) AS edges,
+       (SELECT count(*) FROM vt WHERE paper_id IS NOT NULL AND title IS NOT NULL) AS vertex_records,
+       (SELECT count(*) FROM closed) AS edge_records"""
+DEGREE_FILTER_EXPORT_CSV_SQL = f"""WITH {_BASE},
+kept AS (SELECT vt.* FROM vt JOIN deg ON deg.id = vt.id WHERE deg.degree >= 3),
+kept_edges AS (SELECT * FROM closed WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept))
+SELECT (SELECT count(*) FROM kept) AS vertices, (SELECT count(*) FROM kept_edges) AS edges,
+       (SELECT count(*) FROM kept_edges e JOIN kept s ON s.id = e.src JOIN kept d ON d.id = e.dst
+        WHERE s.title IS NOT NULL AND d.title IS NOT NULL) AS edge_records,
+       (SELECT count(*) FROM kept WHERE paper_id IS NOT NULL AND title IS NOT NULL) AS metadata_records"""
+COMPONENTS_EXPORT_JSON_SQL = f"""{_CLOSED_CC}, {_SIZES},
+top AS (SELECT size FROM sizes ORDER BY size DESC, component LIMIT 10)
+SELECT (SELECT count(*) FROM papers) AS papers, (SELECT count(*) FROM vt) AS vertices,
+       (SELECT count(*) FROM closed) AS edges, (SELECT count(*) FROM sizes) AS components,
+       (SELECT coalesce(list(size ORDER BY size DESC), []::BIGINT[]) FROM top) AS top_sizes,
+       (SELECT count(*) FROM sizes WHERE size >= 50) AS kept_components,
+       (SELECT count(*) FROM sizes WHERE size >= 50) AS exported_vertices,
+       0::BIGINT AS exported_edges"""
+NOTEBOOK_SIGMA_EXPORT_SQL = f"""{_OPEN_CC}
+SELECT (SELECT count(*) FROM papers) AS papers, (SELECT count(*) FROM v) AS open_vertices,
+       (SELECT count(*) FROM oe) AS open_edges, (SELECT count(DISTINCT component) FROM cc) AS open_components,
+       (SELECT count(*) FROM vt) AS nodes,
+       (SELECT count(*) FROM oe WHERE src IN (SELECT id FROM vt) AND dst IN (SELECT id FROM vt)) AS doc_edges"""
+
 ORACLE_SQL: dict[str, str] = {
+    "number_edges": NUMBER_EDGES_SQL,
+    "random_layout": RANDOM_LAYOUT_SQL,
+    "export_vertices_json": EXPORT_VERTICES_JSON_SQL,
+    "export_edges_json": EXPORT_EDGES_JSON_SQL,
+    "export_edges_csv": EXPORT_EDGES_CSV_SQL,
+    "export_metadata_csv": EXPORT_METADATA_CSV_SQL,
+    "export_component_vertices_json": EXPORT_COMPONENT_VERTICES_JSON_SQL,
+    "export_component_metadata_csv": EXPORT_COMPONENT_METADATA_CSV_SQL,
+    "export_component_edges_csv": EXPORT_COMPONENT_EDGES_CSV_SQL,
+    "export_component_groups": EXPORT_COMPONENT_GROUPS_SQL,
+    "export_node_link": EXPORT_NODE_LINK_SQL,
+    "export_sigma": EXPORT_SIGMA_SQL,
+    "export_graph": EXPORT_GRAPH_SQL,
+    "whole_graph_export_json": WHOLE_GRAPH_EXPORT_JSON_SQL,
+    "degree_filter_export_csv": DEGREE_FILTER_EXPORT_CSV_SQL,
+    "components_export_json": COMPONENTS_EXPORT_JSON_SQL,
+    "notebook_sigma_export": NOTEBOOK_SIGMA_EXPORT_SQL,
     "component_summary": COMPONENT_SUMMARY_SQL,
     "venue_citation_graph": VENUE_CITATION_GRAPH_SQL,
     "vertex_ids": VERTEX_IDS_SQL,
