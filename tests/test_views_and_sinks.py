@@ -81,3 +81,12 @@ def test_documents_parse(spark, scratch):
     links = X.write_node_link(spark, verts, G.citation_edges(papers), f"{scratch}/n.json")
     doc = json.loads(concat_parts(f"{scratch}/n.json"))
     assert len(doc["links"]) == 5 == links.count() and len(doc["nodes"]) == 8
+
+
+def test_number_edges_with_a_hub_and_a_much_repeated_pair(spark):
+    edges = [(5, d) for d in range(400)] + [(-3, 9)] * 250 + [(7, 1), (-2**31, 2**31 - 1), (2**31 - 1, -2**31)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    rows = V.number_edges(df, buckets=8, max_copies_per_row=40).collect()
+    by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
+    assert [n for n, _, _ in by_num] == list(range(len(edges)))
+    assert [(s, t) for _, s, t in by_num] == sorted(edges)
