@@ -36,9 +36,11 @@ def java_string_hash(col: Column | str) -> Column:
     return F.pmod(unsigned + _HALF, F.lit(_MOD)) - _HALF
 
 
-def with_vertex_id(df: DataFrame, col: str = "id", out: str = "vertex_id") -> DataFrame:
+def with_vertex_id(
+    df: DataFrame, col: str = "id", out: str = "vertex_id", id_scheme: str = "java32"
+) -> DataFrame:
     """Add the vertex id of string column ``col`` as ``out``."""
-    return df.withColumn(out, java_string_hash(col))
+    return df.withColumn(out, vertex_key(col, id_scheme))
 
 
 JAVA32 = "java32"

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from citeweave.functions.ids import java_string_hash
 from citeweave.operators import components as C
 from citeweave.operators import graph as G
+from citeweave.operators import projections as P
 from citeweave.operators import stats as S
 from citeweave.operators import views as V
 from citeweave.operators.skew import lookup_join
 from citeweave.plans import build as B
-from citeweave.schema import CORE_COLUMNS, DUMP_FILE_SCHEMA, METADATA_COLUMNS, PAPER_COLUMNS, PAPER_SCHEMA
+from citeweave.schema import CORE_COLUMNS, DUMP_FILE_SCHEMA, PAPER_COLUMNS, PAPER_SCHEMA
 from citeweave.session import fresh_path
 from citeweave.sinks import export as X
 from citeweave.sources import dumps as D
@@ -58,20 +59,17 @@ def graph_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paper_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep id, title, year and references of every row."""
-    return graph_papers(spark, data_dir)
+    return P.paper_core(load(spark, data_dir, "papers"))
 
 
 def paper_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep fourteen descriptive fields of every row, nested ones intact."""
-    return load(spark, data_dir, "papers").select(*METADATA_COLUMNS)
+    return P.paper_metadata(load(spark, data_dir, "papers"))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows of the core columns in (id, title, year) order, nulls last."""
-    core = graph_papers(spark, data_dir)
-    return core.orderBy(
-        F.col("id").asc_nulls_last(), F.col("title").asc_nulls_last(), F.col("year").asc_nulls_last()
-    ).limit(n)
+    return P.preview(graph_papers(spark, data_dir), n, ["id", "title", "year"])
 
 
 def vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
