@@ -216,14 +216,23 @@ def _hot_components(sizes: DataFrame) -> list:
     return hot_key_list(sizes, "component", "size", HOT_DEGREE, DEFAULT_MAX_HOT_KEYS)
 
 
+def component_paper_rows(members: DataFrame, paper_ids: DataFrame) -> DataFrame:
+    """One row per (component, paper id) of the members: the flat, scalable form.
+
+    ``members`` is ``id, component``; ``paper_ids`` is ``paper_id, vertex_id``;
+    both hold one row per key, so the join has no hot key.
+    """
+    rows = paper_ids.join(members, paper_ids.vertex_id == members.id, "inner")
+    return rows.select("component", "paper_id")
+
+
 def component_papers(members: DataFrame, paper_ids: DataFrame) -> DataFrame:
     """Paper ids per component: the distinct ids hashing to its members, sorted.
 
-    ``members`` is ``id, component``; ``paper_ids`` is ``paper_id, vertex_id``.
-    The giant component's list is one large array by nature; the flat
-    ``members`` table is the scalable form, nested only for export.
+    The giant component's list is one large array by nature; the groups file
+    is written from ``component_paper_rows`` without building it.
     """
-    rows = paper_ids.join(members, paper_ids.vertex_id == members.id, "inner")
+    rows = component_paper_rows(members, paper_ids)
     return rows.groupBy("component").agg(F.sort_array(F.collect_set("paper_id")).alias("papers"))
 
 

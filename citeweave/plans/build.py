@@ -72,6 +72,7 @@ class ComponentBuild:
     top: DataFrame  # rank, component, size (ten largest)
     kept: DataFrame  # component, size with size >= min_size
     members: DataFrame  # id, component: linked vertices of kept components
+    paper_rows: DataFrame  # component, paper_id: flat form of the groups
     groups: DataFrame  # component, papers
     graph: Graph  # one vertex per kept component, no edges
     min_size: int
@@ -84,7 +85,8 @@ def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) ->
     sizes = C.component_sizes(labels)
     kept = C.large_components(sizes, min_size)
     members = C.component_members(closed, labels, sizes, min_size)
-    groups = C.component_papers(members, G.paper_ids(papers))
+    paper_rows = C.component_paper_rows(members, G.paper_ids(papers))
+    groups = paper_rows.groupBy("component").agg(F.sort_array(F.collect_set("paper_id")).alias("papers"))
     vertices = kept.select(
         F.col("component").alias("id"),
         F.lit(None).cast("string").alias("paper_id"),
@@ -101,6 +103,7 @@ def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) ->
         C.top_components(sizes, top_k),
         kept,
         members,
+        paper_rows,
         groups,
         Graph(vertices, no_edges),
         min_size,
@@ -194,5 +197,7 @@ def export_graph(
             written.append(
                 (X.SUFFIX_CC_METADATA_CSV, count_csv_records(spark, out + X.SUFFIX_CC_METADATA_CSV, 3))
             )
-        written.append((X.SUFFIX_COMPONENTS_JSON, X.write_component_groups(spark, comp.groups, out).count()))
+        written.append(
+            (X.SUFFIX_COMPONENTS_JSON, X.write_component_groups(spark, comp.paper_rows, out, comp.sizes).count())
+        )
     return spark.createDataFrame(written, "file_suffix string, records bigint")

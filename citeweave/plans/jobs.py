@@ -465,7 +465,7 @@ def export_component_metadata_csv(
 def export_component_groups(spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE) -> DataFrame:
     """Write each kept component with its paper ids."""
     comp = B.build_components(graph_papers(spark, data_dir), min_size)
-    return X.write_component_groups(spark, comp.groups, _out(spark))
+    return X.write_component_groups(spark, comp.paper_rows, _out(spark), comp.sizes)
 
 
 def export_sigma(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -530,7 +530,7 @@ def components_export_json(spark: SparkSession, data_dir: str, min_size: int = M
     out = _out(spark)
     X.write_vertices_json(spark, comp.graph.vertices, out, ids_only=True)
     X.write_edges_json(spark, comp.graph.edges, out)
-    X.write_component_groups(spark, comp.groups, out)
+    X.write_component_groups(spark, comp.paper_rows, out, comp.sizes)
     return report
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeweave.functions.text import clean_title
-from citeweave.operators.graph import restrict_edges
+from citeweave.operators.graph import HOT_DEGREE, restrict_edges
+from citeweave.operators.skew import hot_key_list
 from citeweave.operators.views import (
     STYLE_COLOR,
     STYLE_SIZE,
@@ -29,6 +30,7 @@ from citeweave.operators.views import (
     random_layout,
     titled_edges,
 )
+from citeweave.sinks.groups import read_groups, write_groups
 from citeweave.sinks.files import (
     Section,
     read_csv,
@@ -177,15 +179,19 @@ def write_component_metadata_csv(spark: SparkSession, vertices: DataFrame, out:
     return read_csv(spark, path, COMPONENT_METADATA_RECORD)
 
 
-def write_component_groups(spark: SparkSession, groups: DataFrame, out: str) -> DataFrame:
-    """``<out>_components.json``: ``{componentId, papers}`` per kept component."""
+def write_component_groups(
+    spark: SparkSession, paper_rows: DataFrame, out: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """``<out>_components.json``: ``{componentId, papers}`` per kept component.
+
+    ``paper_rows`` is the flat ``component, paper_id`` table; no component's
+    list is gathered to write it. ``sizes`` (``component, size``) names the
+    largest components for the skew-safe join.
+    """
     path = out + SUFFIX_COMPONENTS_JSON
-    recs = groups.select(
-        F.col("component").alias("componentId"),
-        F.to_json(F.struct(F.col("component").alias("componentId"), "papers")).alias("json"),
-    )
-    write_json_array(spark, recs, ("componentId",), path)
-    return read_document_section(spark, path, GROUP_RECORD)
+    hot = hot_key_list(sizes, "component", "size", HOT_DEGREE) if sizes is not None else None
+    write_groups(spark, paper_rows, path, hot)
+    return read_groups(spark, path)
 
 
 def write_sigma(

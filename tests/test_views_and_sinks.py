@@ -90,3 +90,30 @@ def test_number_edges_with_a_hub_and_a_much_repeated_pair(spark):
     by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
     assert [n for n, _, _ in by_num] == list(range(len(edges)))
     assert [(s, t) for _, s, t in by_num] == sorted(edges)
+
+
+def test_groups_file_spreads_a_large_component(spark, scratch):
+    from citeweave.sinks.groups import read_groups, write_groups
+
+    # Made-up members: one component of 500 papers and a few small ones,
+    # ids with quotes and non-ASCII text among them.
+    rows = [(-7, f"p{i:04d}") for i in range(500)] + [(3, 'q"x'), (3, "é"), (11, "solo"), (-9, "a"), (-9, "b")]
+    members = spark.createDataFrame(rows, "component bigint, paper_id string")
+    write_groups(spark, members, f"{scratch}/g.json", hot_components=[-7], parts=6)
+    doc = json.loads(concat_parts(f"{scratch}/g.json"))
+    want = {}
+    for c, p in rows:
+        want.setdefault(c, []).append(p)
+    assert {d["componentId"]: d["papers"] for d in doc} == {c: sorted(v) for c, v in want.items()}
+    assert len(glob.glob(f"{scratch}/g.json/part-*")) >= 4
+    back = {r.componentId: list(r.papers) for r in read_groups(spark, f"{scratch}/g.json").collect()}
+    assert back == {c: sorted(v) for c, v in want.items()}
+
+
+def test_empty_groups_file_is_an_empty_array(spark, scratch):
+    from citeweave.sinks.groups import read_groups, write_groups
+
+    members = spark.createDataFrame([], "component bigint, paper_id string")
+    write_groups(spark, members, f"{scratch}/e.json")
+    assert json.loads(concat_parts(f"{scratch}/e.json")) == []
+    assert read_groups(spark, f"{scratch}/e.json").count() == 0
