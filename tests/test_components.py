@@ -122,3 +122,36 @@ def test_hub_path_gives_the_same_labels(spark):
     edf = spark.createDataFrame(edges, "src bigint, dst bigint")
     got = {r.id: r.component for r in C.connected_components(vdf, edf, hub_degree=3).collect()}
     assert got == bfs_labels(verts, edges)
+
+
+def test_published_three_star_layout(spark):
+    # Three cited papers with their citing vertices, as in a published export
+    # of 49 papers: 9 edges, 37 isolated vertices, 40 components.
+    stars = {
+        -1736358089: [-309494961, 1932629343, 808776546, 808776548, 344281493],
+        -618085324: [2088534118, 735224377, -854992323],
+        913341741: [-675006110],
+    }
+    edges = [(src, dst) for dst, srcs in stars.items() for src in srcs]
+    linked = sorted({v for e in edges for v in e})
+    isolated = [10_000_000 + i for i in range(37)]
+    got = run_cc(spark, linked + isolated, edges)
+    sizes = {}
+    for comp in got.values():
+        sizes[comp] = sizes.get(comp, 0) + 1
+    assert len(sizes) == 40 and len(edges) == 9
+    assert sizes[-1736358089] == 6 and sizes[-854992323] == 4 and sizes[-675006110] == 2
+
+
+def test_degree_and_size_invariants_on_the_tables(spark, data_root):
+    import os
+
+    from citeweave.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    papers = jobs.graph_papers(spark, folder)
+    g = G.closed_graph(papers)
+    n_edges = g.edges.count()
+    assert G.degrees(g.edges).agg(F.sum("degree")).first()[0] == 2 * n_edges
+    sizes = C.component_sizes(C.graph_components(g))
+    assert sizes.agg(F.sum("size")).first()[0] == g.vertices.count()

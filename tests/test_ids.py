@@ -17,3 +17,15 @@ def test_hash_matches_java_string_hash(spark):
 def test_hash_of_null_is_null(spark):
     df = spark.createDataFrame([(None,)], "s string")
     assert df.select(java_string_hash(F.col("s"))).first()[0] is None
+
+
+def test_known_paper_id_hashes(spark):
+    # Paper ids and the vertex ids a published graph export gives them.
+    known = {
+        "558b11c0e4b031bae1fb5982": -1736358089,
+        "558b11c4e4b031bae1fb59a4": -618085324,
+        "558b11bde4b031bae1fb5972": 913341741,
+    }
+    df = spark.createDataFrame([(k,) for k in known], "s string")
+    got = {r.s: r.h for r in df.select("s", java_string_hash("s").alias("h")).collect()}
+    assert got == known
