@@ -64,9 +64,15 @@ def _write(spark: SparkSession, rows: DataFrame, path: str, hot_components: list
         _json_string("paper_id"),
         F.when(F.col("paper_id") == F.col("hi"), F.lit("]}")).otherwise(F.lit("")),
     )
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a part count, adaptive execution may merge neighbouring ranges,
+    # which keeps their order.
+    by_range = (
+        marked.repartitionByRange(parts, "component", "paper_id")
+        if parts
+        else marked.repartitionByRange("component", "paper_id")
+    )
     ranged = (
-        marked.repartitionByRange(n, "component", "paper_id")
+        by_range
         .sortWithinPartitions("component", "paper_id")
         .select(line.alias("value"))
     )
