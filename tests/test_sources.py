@@ -154,3 +154,12 @@ def test_run_reads_json_dump_and_exports(spark, scratch):
         for r in run(spark, f"{scratch}/dump.json", f"{scratch}/out2/g", mode="whole", fmt="csv").collect()
     }
     assert files == {"_edges.csv": 180, "_metadata.csv": 180}
+
+
+def test_reshard_as_json_keeps_rows(spark, scratch):
+    rows = [("a", 1, ["x", None]), (None, 2, None), ("b", 3, [])]
+    papers = spark.createDataFrame(rows, "id string, n int, `references` array<string>")
+    back = D.reshard(papers, f"{scratch}/j", 2, fmt="json")
+    assert sorted(map(tuple, back.select("id", "n", "references").collect()), key=repr) == sorted(
+        [(r[0], r[1], r[2]) for r in rows], key=repr
+    )

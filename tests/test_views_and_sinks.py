@@ -117,3 +117,26 @@ def test_empty_groups_file_is_an_empty_array(spark, scratch):
     write_groups(spark, members, f"{scratch}/e.json")
     assert json.loads(concat_parts(f"{scratch}/e.json")) == []
     assert read_groups(spark, f"{scratch}/e.json").count() == 0
+
+
+def test_export_graph_file_sets(spark, scratch):
+    from citeweave.plans.build import export_graph
+
+    papers = hand_made(spark)
+    expected = {
+        ("json", "whole"): {"_vertices.json": 7, "_edges.json": 5},
+        ("csv", "whole"): {"_edges.csv": 4, "_metadata.csv": 7},
+        ("json", "components"): {"_vertices.json": 2, "_edges.json": 0, "_components.json": 2},
+        ("csv", "components"): {"_cc_edges.csv": 0, "_cc_metadata.csv": 2, "_components.json": 2},
+    }
+    for (fmt, mode), files in expected.items():
+        out = f"{scratch}/{fmt}-{mode}/g"
+        got = {r.file_suffix: r.records for r in export_graph(spark, papers, out, fmt, mode, min_size=2).collect()}
+        assert got == files, (fmt, mode)
+        for suffix in files:
+            text = concat_parts(out + suffix)
+            if suffix.endswith(".json"):
+                assert len(json.loads(text)) == files[suffix]
+            else:
+                assert text.splitlines()[0] in ("source;target", "id;color;size")
+                assert text.count("source;target") + text.count("id;color;size") == 1
