@@ -40,6 +40,7 @@ from citeweave.sinks.files import (
     write_json_array,
 )
 
+# Record layouts of the exported files, with the field names viewers read.
 VERTEX_RECORD = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.StringType())])
 ID_RECORD = T.StructType([T.StructField("id", T.LongType())])
 EDGE_RECORD = T.StructType([T.StructField("source", T.LongType()), T.StructField("target", T.LongType())])
@@ -83,6 +84,7 @@ NODE_LINK_LINK = T.StructType(
     ]
 )
 
+# File names of the viewer exports, each appended to the output prefix.
 SUFFIX_VERTICES_JSON = "_vertices.json"
 SUFFIX_EDGES_JSON = "_edges.json"
 SUFFIX_COMPONENTS_JSON = "_components.json"
