@@ -25,6 +25,7 @@ from citeweave.plans import build as B
 from citeweave.schema import CORE_COLUMNS, DUMP_FILE_SCHEMA, PAPER_COLUMNS, PAPER_SCHEMA
 from citeweave.session import fresh_path
 from citeweave.sinks import export as X
+from citeweave.sinks.files import read_document_section
 from citeweave.sources import dumps as D
 from citeweave.sources import repair as R
 
@@ -545,12 +546,14 @@ def notebook_sigma_export(spark: SparkSession, data_dir: str, seed: int = 0) ->
     for r in rows.orderBy(*order).limit(PREVIEW_ROWS).collect():
         log.info("%s", r)
     vertices = G.vertex_table(papers)
-    nodes = X.write_sigma(spark, vertices, g.edges, _out(spark) + "_sigma.json", seed)
-    ids = vertices.select("id")
-    doc_edges = G.restrict_edges(g.edges, ids)
+    path = _out(spark) + "_sigma.json"
+    nodes = X.write_sigma(spark, vertices, g.edges, path, seed)
+    # The document's edges are the open edges between paper vertices; count
+    # them from what was written, and the open vertices from the labels.
+    doc_edges = read_document_section(spark, path, X.SIGMA_EDGE, ',"edges":[', "]}")
     return S.one_row(
         papers=S.row_count(papers),
-        open_vertices=S.row_count(g.vertices),
+        open_vertices=S.row_count(labels),
         open_edges=S.row_count(g.edges),
         open_components=S.row_count(labels.select("component").distinct()),
         nodes=S.row_count(nodes),
