@@ -1,6 +1,6 @@
 """Column expressions used by the graph operators and sinks."""
 
-from citeweave.functions.ids import java_string_hash, with_vertex_id
+from citeweave.functions.ids import java_string_hash, vertex_key, with_vertex_id
 from citeweave.functions.text import clean_title, layout_coordinate
 
-__all__ = ["java_string_hash", "with_vertex_id", "clean_title", "layout_coordinate"]
+__all__ = ["java_string_hash", "vertex_key", "with_vertex_id", "clean_title", "layout_coordinate"]

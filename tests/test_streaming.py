@@ -72,3 +72,32 @@ def test_degree_stream_survives_a_failed_batch(spark, data_root, scratch):
     got = stream_degrees(spark, source, state, ck, max_files_per_trigger=1)
     want = G.degrees(G.citation_edges(papers))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingest_stream_survives_a_failed_batch(spark, data_root, scratch):
+    from citeweave.schema import DUMP_FILE_SCHEMA
+    from citeweave.streaming.ingest import ingest_batch
+    from citeweave.streaming.state import file_stream, run_available
+
+    dumps = spark.read.parquet(os.path.join(data_root, "sf0.1", "dump_files.parquet"))
+    landing = f"{scratch}/landing"
+    for row in dumps.select("file_name").collect():
+        dumps.where(dumps.file_name == row.file_name).coalesce(1).write.parquet(f"{landing}/{row.file_name}")
+    source = f"{landing}/*/*.parquet"
+    tables = (f"{scratch}/p", f"{scratch}/q", f"{scratch}/r")
+
+    def crash_after_writing(df, batch_id):
+        # A made-up failure: the batch's tables are written, its commit is not.
+        ingest_batch(df, *tables)
+        if batch_id == 1:
+            raise RuntimeError("simulated executor loss")
+
+    try:
+        run_available(file_stream(spark, source, DUMP_FILE_SCHEMA, 1), crash_after_writing, f"{scratch}/ck")
+    except Exception:
+        pass
+    got = stream_ingest(spark, source, *tables, f"{scratch}/ck", max_files_per_trigger=1)
+    want = ingest_dumps(dumps, f"{scratch}/bp", f"{scratch}/bq")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert spark.read.parquet(f"{scratch}/p").count() == spark.read.parquet(f"{scratch}/bp").count()
+    assert spark.read.parquet(f"{scratch}/q").count() == spark.read.parquet(f"{scratch}/bq").count()
