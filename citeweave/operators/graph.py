@@ -189,25 +189,15 @@ def graph_from_edges(edges: DataFrame) -> DataFrame:
 
 def assemble_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One vertex per id of ``vertices`` or an edge end; ends without a paper row
-    become placeholders with null attributes."""
-    papers_side = vertices.select(
-        "id", F.struct(F.lit(0).alias("p"), "paper_id", "title", "year").alias("k")
-    )
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).select(
-        "id",
-        F.struct(
-            F.lit(1).alias("p"),
-            F.lit(None).cast("string").alias("paper_id"),
-            F.lit(None).cast("string").alias("title"),
-            F.lit(None).cast("bigint").alias("year"),
-        ).alias("k"),
-    )
-    return (
-        papers_side.unionByName(ends)
-        .groupBy("id")
-        .agg(F.min("k").alias("k"))
-        .select("id", "k.paper_id", "k.title", "k.year")
-    )
+    become placeholders with null attributes.
+
+    The distinct ids come from a hash aggregate over the bare ids (combined
+    map-side, so a much-cited end costs nothing extra); attributes are then
+    joined on, one row per id on both sides.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    ids = ends.unionByName(vertices.select("id")).distinct()
+    return ids.join(vertices, "id", "left").select(*VERTEX_COLUMNS)
 
 
 def open_graph(papers: DataFrame, id_scheme: str = JAVA32) -> Graph:
