@@ -20,7 +20,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,29 @@ _SCAN = T.StructType(
 _CORRUPT = "_corrupt_record"
 _ELEMENT_SCHEMA = T.StructType(PAPER_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
+# Spark's JSON reader turns a number or a list into text when the field is a
+# string, so these fields' JSON types are checked on their own: string fields
+# must hold strings (or null), string arrays arrays of strings.
+STRING_FIELDS = ["id", "title", "doi", "issue", "lang", "page_start", "page_end", "volume", "issn", "isbn",
+                 "abstract", "doc_type", "venue.raw"]
+STRING_ARRAY_FIELDS = ["keywords", "url", "references"]
+
+
+def strings_well_typed(text: Column) -> Column:
+    """True unless a string field or string array of the JSON object ``text``
+    holds another JSON type (absent and null fields pass)."""
+    v = F.try_parse_json(text)
+
+    def json_type(field: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")), F.lit("VOID"))
+
+    checks = [json_type(f).isin("STRING", "VOID") for f in STRING_FIELDS]
+    checks += [json_type(f).isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>") for f in STRING_ARRAY_FIELDS]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & c
+    return out
+
 
 @F.pandas_udf(_SCAN)
 def _scan_bodies(bodies: pd.Series) -> pd.DataFrame:
@@ -79,6 +102,7 @@ def dump_elements(dumps: DataFrame, name_col: str = "file_name", body_col: str =
         & F.col("text").startswith("{")
         & F.col("p").isNotNull()
         & F.col(f"p.{_CORRUPT}").isNull()
+        & strings_well_typed(F.col("text"))
     )
     record = F.struct(*[F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS])
     return with_record.select(

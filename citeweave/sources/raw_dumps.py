@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from citeweave.schema import PAPER_SCHEMA
 from citeweave.sources import scan
+from citeweave.sources.dumps import strings_well_typed
 from citeweave.sources.scan import split_array
 
 # Ship the scanner and this module's UDFs to Python workers by value, so
@@ -99,6 +100,7 @@ def salvage_files(spark: SparkSession, path: str, record_sep: str = RECORD_SEPAR
         & F.col("text").startswith("{")
         & F.col("p").isNotNull()
         & F.col(f"p.{_CORRUPT}").isNull()
+        & strings_well_typed(F.col("text"))
     )
     return p.select(
         "file_name",

@@ -163,3 +163,14 @@ def test_reshard_as_json_keeps_rows(spark, scratch):
     assert sorted(map(tuple, back.select("id", "n", "references").collect()), key=repr) == sorted(
         [(r[0], r[1], r[2]) for r in rows], key=repr
     )
+
+
+def test_string_fields_must_hold_strings(spark):
+    bad = [{"id": 5}, {"id": "a", "title": ["x"]}, {"id": "a", "venue": {"raw": 7}}, {"id": "a", "keywords": ["k", 1]}]
+    good = [{"id": "b", "title": None, "keywords": ["k", None], "indexed_abstract": {"IndexLength": 1, "InvertedIndex": {"w": [0]}}}]
+    bodies = {f"bad{i}.json": json.dumps([r]) for i, r in enumerate(bad)} | {"good.json": json.dumps(good)}
+    rows = {r.file_name: r.status for r in D.salvage_records(dumps_df(spark, bodies)).collect()}
+    assert rows == {**{f"bad{i}.json": "rejected" for i in range(len(bad))}, "good.json": "ok"}
+    papers, rejected = D.read_papers(dumps_df(spark, bodies))
+    assert [r.id for r in papers.collect()] == ["b"]
+    assert sorted(r.file_name for r in rejected.collect()) == sorted(f"bad{i}.json" for i in range(len(bad)))
