@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.functions.ids import vertex_key
 from citeweave.operators.skew import lookup_join
 
 
@@ -160,3 +161,39 @@ def component_summary(labels: DataFrame, vertices: DataFrame, edges: DataFrame,
 def group_citation_counts(group_edges: DataFrame) -> DataFrame:
     """Citations between groups: ``src_group, dst_group, n_citations``."""
     return group_edges.groupBy("src_group", "dst_group").agg(F.count(F.lit(1)).alias("n_citations"))
+
+
+def vertex_citations(papers: DataFrame, id_scheme: str = "java32") -> DataFrame:
+    """Reported citations per vertex: the highest ``n_citation`` among its rows.
+
+    Revised records carry higher counts, so the maximum is the latest figure.
+    Output: ``id, citations`` (null when no row reports a count).
+    """
+    return (
+        papers.where(F.col("id").isNotNull())
+        .groupBy(vertex_key("id", id_scheme).alias("id"))
+        .agg(F.max("n_citation").alias("citations"))
+    )
+
+
+def component_citation_ranking(labels: DataFrame, citations: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` components with the most reported citations.
+
+    Output: ``rank, component, size, total_citations, most_cited`` where the
+    total sums the vertices' citations (missing counts as 0) and ties go to the
+    larger, then the lower-labelled component. The per-component sums combine
+    map-side; only ``k`` rows are ranked.
+    """
+    per_component = (
+        labels.join(citations, "id", "left")
+        .groupBy("component")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.coalesce(F.sum("citations"), F.lit(0)).cast("bigint").alias("total_citations"),
+            F.max("citations").alias("most_cited"),
+        )
+    )
+    order = [F.col("total_citations").desc(), F.col("size").desc(), F.col("component")]
+    top = per_component.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("rank"), "component", "size", "total_citations", "most_cited")

@@ -662,3 +662,11 @@ def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.group_citation_counts(crossing).select(
         F.col("src_group").alias("src_venue"), F.col("dst_group").alias("dst_venue"), "n_citations"
     )
+
+
+def component_rank_by_citations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten closed-graph components whose papers report the most citations."""
+    papers = load(spark, data_dir, "papers").select(*CORE_COLUMNS, "n_citation")
+    g = G.closed_graph(papers)
+    labels = C.graph_components(g)
+    return S.component_citation_ranking(labels, S.vertex_citations(papers), k)

@@ -245,7 +245,17 @@ SELECT (SELECT count(*) FROM papers) AS papers, (SELECT count(*) FROM v) AS open
        (SELECT count(*) FROM vt) AS nodes,
        (SELECT count(*) FROM oe WHERE src IN (SELECT id FROM vt) AND dst IN (SELECT id FROM vt)) AS doc_edges"""
 
+COMPONENT_RANK_BY_CITATIONS_SQL = f"""{_CLOSED_CC},
+cit AS (SELECT {_hash('id')} AS id, max(n_citation) AS citations FROM p GROUP BY 1),
+per AS (SELECT cc.component, count(*) AS size, coalesce(sum(cit.citations), 0)::BIGINT AS total_citations,
+               max(cit.citations) AS most_cited
+        FROM cc LEFT JOIN cit ON cit.id = cc.id GROUP BY cc.component)
+SELECT (row_number() OVER (ORDER BY total_citations DESC, size DESC, component))::INTEGER AS rank,
+       component, size, total_citations, most_cited
+FROM per ORDER BY total_citations DESC, size DESC, component LIMIT 10"""
+
 ORACLE_SQL: dict[str, str] = {
+    "component_rank_by_citations": COMPONENT_RANK_BY_CITATIONS_SQL,
     "number_edges": NUMBER_EDGES_SQL,
     "random_layout": RANDOM_LAYOUT_SQL,
     "export_vertices_json": EXPORT_VERTICES_JSON_SQL,

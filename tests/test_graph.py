@@ -92,3 +92,35 @@ def test_natural_ids_keep_colliding_papers_apart(spark):
     labels = {r.id: r.component for r in C.graph_components(g).collect()}
     assert labels == {"Aa": "Aa", "BB": "Aa", "c": "Aa"}
     assert G.closed_graph(papers).vertices.count() == 2
+
+
+def test_component_citation_ranking_against_brute_force(spark):
+    # Made-up citation figures: a revised row with a higher count, a vertex
+    # with no count at all, a vertex missing from the figures, and two
+    # components tied on total citations.
+    labels = [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5), (7, 7), (8, 8), (9, 9)]
+    figures = [(1, 10), (2, 4), (3, None), (5, 7), (6, 7), (7, 14), (9, 0)]
+    # Vertex 2 appears again with a revised count; the higher one counts.
+    papers = spark.createDataFrame(
+        [("a", 10), ("b", 4), ("b", 9), ("c", None), ("d", 3)], "id string, n_citation int"
+    )
+    per_vertex = {r.id: r.citations for r in S.vertex_citations(papers, "natural").collect()}
+    assert per_vertex == {"a": 10, "b": 9, "c": None, "d": 3}
+
+    ldf = spark.createDataFrame(labels, "id bigint, component bigint")
+    cdf = spark.createDataFrame(figures, "id bigint, citations int")
+    got = [tuple(r) for r in S.component_citation_ranking(ldf, cdf, k=3).collect()]
+
+    comp = {}
+    cit = dict(figures)
+    for v, c in labels:
+        comp.setdefault(c, []).append(cit.get(v))
+    stats = []
+    for c, vals in comp.items():
+        known = [x for x in vals if x is not None]
+        stats.append((c, len(vals), sum(known), max(known) if known else None))
+    stats.sort(key=lambda s: (-s[2], -s[1], s[0]))
+    want = [(i + 1, c, n, t, m) for i, (c, n, t, m) in enumerate(stats[:3])]
+    assert got == want
+    # Components 5 and 7 both total 14; the larger one ranks first.
+    assert [g[1] for g in got] == [1, 5, 7]
