@@ -232,8 +232,17 @@ def component_papers(members: DataFrame, paper_ids: DataFrame) -> DataFrame:
     The giant component's list is one large array by nature; the groups file
     is written from ``component_paper_rows`` without building it.
     """
-    rows = component_paper_rows(members, paper_ids)
-    return rows.groupBy("component").agg(F.sort_array(F.collect_set("paper_id")).alias("papers"))
+    return papers_by_component(component_paper_rows(members, paper_ids))
+
+
+def papers_by_component(rows: DataFrame) -> DataFrame:
+    """``component, papers``: the sorted distinct ``paper_id`` of each component.
+
+    Repeats are dropped by a shuffle on both columns, spread over all tasks,
+    before the lists are gathered; no task keeps a per-component hash set.
+    """
+    distinct_rows = rows.select("component", "paper_id").where(F.col("paper_id").isNotNull()).distinct()
+    return distinct_rows.groupBy("component").agg(F.sort_array(F.collect_list("paper_id")).alias("papers"))
 
 
 def labels_with_sizes(labels: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) ->
     kept = C.large_components(sizes, min_size)
     members = C.component_members(closed, labels, sizes, min_size)
     paper_rows = C.component_paper_rows(members, G.paper_ids(papers))
-    groups = paper_rows.groupBy("component").agg(F.sort_array(F.collect_set("paper_id")).alias("papers"))
+    groups = C.papers_by_component(paper_rows)
     vertices = kept.select(
         F.col("component").alias("id"),
         F.lit(None).cast("string").alias("paper_id"),
