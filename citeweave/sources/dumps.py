@@ -54,18 +54,38 @@ _ELEMENT_SCHEMA = T.StructType(PAPER_SCHEMA.fields + [T.StructField(_CORRUPT, T.
 STRING_FIELDS = ["id", "title", "doi", "issue", "lang", "page_start", "page_end", "volume", "issn", "isbn",
                  "abstract", "doc_type", "venue.raw"]
 STRING_ARRAY_FIELDS = ["keywords", "url", "references"]
+# String fields of the objects inside object arrays, checked per element.
+NESTED_STRING_FIELDS = {"authors": ["id", "name", "org"], "fos": ["name"], "v12_authors": ["name", "org"]}
 
 
 def strings_well_typed(text: Column) -> Column:
-    """True unless a string field or string array of the JSON object ``text``
-    holds another JSON type (absent and null fields pass)."""
+    """True unless a string field, string array or string field of an author
+    or field-of-study object in the JSON object ``text`` holds another JSON
+    type (absent and null fields pass)."""
     v = F.try_parse_json(text)
 
     def json_type(field: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")), F.lit("VOID"))
 
+    def is_string(x: Column, field: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(x, f"$.{field}", "variant")), F.lit("VOID")).isin(
+            "STRING", "VOID"
+        )
+
+    def elements_well_typed(array_field: str, fields: list) -> Column:
+        elements = F.try_variant_get(v, f"$.{array_field}", "array<variant>")
+
+        def element_ok(e: Column) -> Column:
+            ok = is_string(e, fields[0])
+            for f in fields[1:]:
+                ok = ok & is_string(e, f)
+            return ok
+
+        return F.coalesce(F.forall(elements, element_ok), F.lit(True))
+
     checks = [json_type(f).isin("STRING", "VOID") for f in STRING_FIELDS]
     checks += [json_type(f).isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>") for f in STRING_ARRAY_FIELDS]
+    checks += [elements_well_typed(a, fs) for a, fs in NESTED_STRING_FIELDS.items()]
     out = checks[0]
     for c in checks[1:]:
         out = out & c

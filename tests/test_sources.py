@@ -166,8 +166,25 @@ def test_reshard_as_json_keeps_rows(spark, scratch):
 
 
 def test_string_fields_must_hold_strings(spark):
-    bad = [{"id": 5}, {"id": "a", "title": ["x"]}, {"id": "a", "venue": {"raw": 7}}, {"id": "a", "keywords": ["k", 1]}]
-    good = [{"id": "b", "title": None, "keywords": ["k", None], "indexed_abstract": {"IndexLength": 1, "InvertedIndex": {"w": [0]}}}]
+    bad = [
+        {"id": 5},
+        {"id": "a", "title": ["x"]},
+        {"id": "a", "venue": {"raw": 7}},
+        {"id": "a", "keywords": ["k", 1]},
+        {"id": "a", "authors": [{"name": "n", "org": "o"}, {"name": 3}]},
+        {"id": "a", "fos": [{"name": ["f"], "w": 0.5}]},
+        {"id": "a", "v12_authors": [{"name": "n", "org": 1.5}]},
+    ]
+    good = [
+        {
+            "id": "b",
+            "title": None,
+            "keywords": ["k", None],
+            "authors": [{"name": "n", "org": None}, {"id": "x"}],
+            "fos": [{"name": "f", "w": 0.5}],
+            "indexed_abstract": {"IndexLength": 1, "InvertedIndex": {"w": [0]}},
+        }
+    ]
     bodies = {f"bad{i}.json": json.dumps([r]) for i, r in enumerate(bad)} | {"good.json": json.dumps(good)}
     rows = {r.file_name: r.status for r in D.salvage_records(dumps_df(spark, bodies)).collect()}
     assert rows == {**{f"bad{i}.json": "rejected" for i in range(len(bad))}, "good.json": "ok"}
