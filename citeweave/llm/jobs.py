@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.llm import language_id
+from citeweave.llm import language_id, secret_scan
+from citeweave.session import fresh_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones outside the held-out fold."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, scanned through a new ledger."""
+    ledger = fresh_path(spark, "secret-ledger")
+    return secret_scan.secrets_in_documents(read_table(spark, data_dir, "documents"), ledger)
