@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.llm import language_id, secret_scan
+from citeweave.llm import language_id, personal_data, secret_scan
 from citeweave.session import fresh_path
 
 
@@ -25,3 +25,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, scanned through a new ledger."""
     ledger = fresh_path(spark, "secret-ledger")
     return secret_scan.secrets_in_documents(read_table(spark, data_dir, "documents"), ledger)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and learnt contexts."""
+    return personal_data.report_personal_data(read_table(spark, data_dir, "documents"))
