@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.llm import language_id, personal_data, secret_scan
+from citeweave.llm import language_id, packing, personal_data, secret_scan, url_filter
 from citeweave.session import fresh_path
 
 
@@ -30,3 +30,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, by fixed patterns and learnt contexts."""
     return personal_data.report_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    return url_filter.page_verdicts(spark, read_table(spark, data_dir, "pages"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch and slot of every piece of every document."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
