@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeweave.llm import language_id, packing, personal_data, secret_scan, url_filter
+from citeweave.llm import language_id, minhash_dedup, packing, personal_data, secret_scan, url_filter
 from citeweave.session import fresh_path
 
 
@@ -40,3 +40,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and slot of every piece of every document."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    rule = minhash_dedup.Similarity(words=3, percent=85)
+    return minhash_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), rule)
