@@ -7,8 +7,18 @@ and returns the operator's full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from citeweave.llm import language_id, minhash_dedup, packing, personal_data, secret_scan, url_filter
+from pyspark.sql import functions as F
+
+from citeweave.llm import (
+    embedding_dedup,
+    language_id,
+    minhash_dedup,
+    packing,
+    personal_data,
+    secret_scan,
+    url_filter,
+    vector_search,
+)
 from citeweave.session import fresh_path
 
 
@@ -46,3 +56,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent or more."""
     rule = minhash_dedup.Similarity(words=3, percent=85)
     return minhash_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), rule)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one, of all embeddings."""
+    return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
