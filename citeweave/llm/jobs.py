@@ -6,6 +6,8 @@ and returns the operator's full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from citeweave.llm import (
     packing,
     personal_data,
     secret_scan,
+    sentence_pieces,
     url_filter,
     vector_search,
 )
@@ -66,3 +69,18 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings nearest to every fiftieth one, of all embeddings."""
     return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text decoded from them.
+
+    ``model`` is a file of the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], model)
+    encoded = sentence_pieces.encode_texts(read_table(spark, data_dir, "documents"), path, decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
