@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.llm import (
     embedding_dedup,
     language_id,
+    language_model,
     minhash_dedup,
     packing,
     personal_data,
@@ -84,3 +85,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str = "piece_bp
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model that leaves out a seventh of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language_id.in_fold(F.col("doc_id"), 7, 2)
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
