@@ -89,22 +89,23 @@ def _ask(model: NGramModel, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def ask(table: pa.Table) -> pa.Table:
         texts, trains = table.column("text").combine_chunks(), table.column("trains").to_numpy()
         parts, weights, first = [], [], 0
-        for keys, _, counts in model.tokens(texts):
+        for keys, place, counts in model.tokens(texts):
             used = np.repeat(trains[first : first + len(counts)], counts)
             first += len(counts)
-            for row in keys:
-                own, at = np.unique(row, return_inverse=True)
+            for n, row in enumerate(keys):
+                whole = place >= n - 1  # elsewhere the shorter n-gram stands, which has its own row
+                own, at = np.unique(row[whole], return_inverse=True)
                 parts.append(own)
-                weights.append(np.bincount(at, weights=used, minlength=len(own)))
+                weights.append(np.bincount(at, weights=used[whole], minlength=len(own)))
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         number = np.bincount(at, weights=np.concatenate(weights)).astype(np.uint32)
         cuts = np.searchsorted(_buckets(keys, buckets), np.arange(buckets + 1)).tolist()
-        full = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
+        # also buckets of which it holds no key, as each answers with its share of the totals
         return pa.table({
-            "unit": pa.array([table["unit"][0].as_py()] * len(full), pa.int64()),
-            "bucket": pa.array(full, pa.int32()),
-            "keys": pa.array([keys[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
-            "counts": pa.array([number[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
+            "unit": pa.array([table["unit"][0].as_py()] * buckets, pa.int64()),
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([number[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
         })
 
     return ask
@@ -119,7 +120,7 @@ def _count(table: pa.Table) -> pa.Table:
     single = keys & np.uint64(1) == 1
     answers = np.split(sums[at], np.cumsum([len(a) for a in asked])[:-1])
     # counts that fit take half the space
-    kind = np.uint32 if sums.max() < 2**32 else np.int64
+    kind = np.uint32 if sums.max(initial=0) < 2**32 else np.int64
     return pa.table({
         "unit": table.column("unit"), "bucket": table.column("bucket"),
         "counts": pa.array([a.astype(kind).tobytes() for a in answers], pa.binary()),
