@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.llm.rows import whole_row
+
 UNDETERMINED = "und"
 RESULT = "lang_pred string, score double, rejected boolean"
 
@@ -77,23 +79,25 @@ def train_profiles(
     left out. Wrong labels are common in crawled data: a first set of dictionaries
     judges the sample, and texts that it assigns elsewhere do not enter the second.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     key = F.xxhash64(F.col(id_col).cast("string"))
-    slots = labelled.groupBy(
-        F.col(lang_col).alias("_lang"), F.pmod(key, F.lit(sample_per_language)).alias("_slot")
-    ).agg(F.min(F.struct(key.alias("h"), F.col(id_col).alias("id"))).alias("_pick"), F.count("*").alias("_n"))
-    picked = slots.select("_lang", "_n", F.col("_pick.id").alias("_id"))
-    middle = F.greatest(F.lit(1), ((F.length(text_col) - excerpt_chars) / 2).cast("int"))
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), key.alias("hash"), F.col(text_col).alias("text")
+    )
+    slots = labelled.groupBy("lang", F.pmod("hash", F.lit(sample_per_language)).alias("slot")).agg(
+        F.min(F.struct("hash", "id")).alias("pick"), F.count("*").alias("n")
+    )
+    picked = slots.select("lang", F.col("pick.id").alias("id"), "n")
+    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
     rows = (
-        labelled.join(F.broadcast(picked), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang")))
-        .select("_lang", "_n", "_id", F.substring(F.col(text_col), middle, F.lit(excerpt_chars)).alias("_text"))
+        labelled.join(F.broadcast(picked), ["lang", "id"])
+        .select("lang", "n", "id", F.substring("text", middle, F.lit(excerpt_chars)).alias("text"))
         .collect()
     )
     by_lang: dict[str, list[str]] = {}
     counts: dict[str, int] = {}
-    for row in sorted(rows, key=lambda r: (str(r["_id"]), r["_text"])):
-        by_lang.setdefault(row["_lang"], []).append(row["_text"])
-        counts[row["_lang"]] = counts.get(row["_lang"], 0) + row["_n"]
+    for row in sorted(rows, key=lambda r: (str(r["id"]), r["text"])):
+        by_lang.setdefault(row["lang"], []).append(row["text"])
+        counts[row["lang"]] = counts.get(row["lang"], 0) + row["n"]
     order = sorted(by_lang, key=lambda lang: (-counts[lang], lang))
     first = LanguageProfiles(tuple((x, _dictionary(by_lang[x], dictionary_bytes)) for x in order))
     compressors = first.compressors()
@@ -162,7 +166,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     the columns stay those of ``docs``.
     """
     profiles = train_profiles(docs)
-    judged = docs.withColumn("_found", predict_language(F.col("text"), profiles))
-    return judged.where(~F.col("_found.rejected")).select(
-        *[F.col("_found.lang_pred").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
+    judged = docs.select(whole_row(docs).alias("row"), predict_language(F.col("text"), profiles).alias("found"))
+    return judged.where(~F.col("found.rejected")).select(
+        *[F.col("found.lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns]
     )

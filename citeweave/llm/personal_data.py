@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.llm.rows import whole_row
 from citeweave.llm.spans import SPANS, TYPED_SPANS, count_kind, in_order, match_spans, spans_text, typed
 from citeweave.session import fresh_path
 
@@ -186,16 +187,15 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     Texts without personal data, null ones among them, stay as they are; no row is dropped.
     """
     found = find_personal_data(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-        in_order([F.col("base"), F.col("added")]).alias("_spans"),
-    ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.unhex(F.md5(F.col("text"))) == F.col("_key"))
-    clean = docs.join(found, same, "left").withColumn(
-        "_clean", F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"),
+        in_order([F.col("base"), F.col("added")]).alias("spans"),
+    ).where(F.size("spans") > 0).dropDuplicates(["found_id", "found_key"])
+    rows = docs.select(
+        F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("text_key"), whole_row(docs).alias("row")
     )
-    changed = {
-        "text": F.col("_clean").alias("text"),
-        "n_chars": F.when(F.col("_spans").isNotNull(), F.length("_clean").cast(docs.schema["n_chars"].dataType))
-        .otherwise(F.col("n_chars")).alias("n_chars") if "n_chars" in docs.columns else None,
-    }
-    return clean.select(*[changed.get(c) if changed.get(c) is not None else F.col(f"`{c}`") for c in docs.columns])
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    clean = rows.join(found, same, "left").select("row", F.when(F.col("spans").isNotNull(), redact(F.col("row.text"), F.col("spans"))).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[
+        (F.coalesce(changed[c], f"row.{c}") if c in changed else F.col(f"row.`{c}`")).alias(c) for c in docs.columns
+    ])
