@@ -17,6 +17,7 @@ array belongs) is flagged by the parser's corrupt-record column.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,50 +47,56 @@ _SCAN = T.StructType(
     [T.StructField("valid_array", T.BooleanType()), T.StructField("items", T.ArrayType(_ITEM))]
 )
 _CORRUPT = "_corrupt_record"
-_ELEMENT_SCHEMA = T.StructType(PAPER_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-
-# Spark's JSON reader turns a number or a list into text when the field is a
-# string, so these fields' JSON types are checked on their own: string fields
-# must hold strings (or null), string arrays arrays of strings.
-STRING_FIELDS = ["id", "title", "doi", "issue", "lang", "page_start", "page_end", "volume", "issn", "isbn",
-                 "abstract", "doc_type", "venue.raw"]
-STRING_ARRAY_FIELDS = ["keywords", "url", "references"]
-# String fields of the objects inside object arrays, checked per element.
-NESTED_STRING_FIELDS = {"authors": ["id", "name", "org"], "fos": ["name"], "v12_authors": ["name", "org"]}
-
-
-def strings_well_typed(text: Column) -> Column:
-    """True unless a string field, string array or string field of an author
-    or field-of-study object in the JSON object ``text`` holds another JSON
-    type (absent and null fields pass)."""
-    v = F.try_parse_json(text)
-
-    def json_type(field: str) -> Column:
-        return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")), F.lit("VOID"))
-
-    def is_string(x: Column, field: str) -> Column:
-        return F.coalesce(F.schema_of_variant(F.try_variant_get(x, f"$.{field}", "variant")), F.lit("VOID")).isin(
-            "STRING", "VOID"
-        )
+_STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _open_strings(kind: T.DataType) -> T.DataType:
+    """``kind`` with variants for strings, as the JSON reader turns any value into a string."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _open_strings(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_open_strings(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
 
-    def elements_well_typed(array_field: str, fields: list) -> Column:
-        elements = F.try_variant_get(v, f"$.{array_field}", "array<variant>")
+def _fits(value: Column, kind: T.DataType, types: tuple[str, ...] = ("STRING",)) -> Column:
+    """True if every variant in ``value`` is null or of one of ``types``."""
+    if isinstance(kind, T.StructType):
+        checks = [
+            # the inverted index comes as an object and is kept as its JSON text
+            _fits(value[f.name], f.dataType, ("STRING", "OBJECT") if f.name == "indexed_abstract" else types)
+            for f in kind.fields
+        ]
+        return reduce(lambda a, b: a & b, checks)
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.forall(value, lambda x: _fits(x, kind.elementType, types)), F.lit(True))
+    if not isinstance(kind, T.StringType):
+        return F.lit(True)
+    found = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.regexp_extract(found, r"^\w+", 0).isin("VOID", *types)
 
-        def element_ok(e: Column) -> Column:
-            ok = is_string(e, fields[0])
-            for f in fields[1:]:
-                ok = ok & is_string(e, f)
-            return ok
 
-        return F.coalesce(F.forall(elements, element_ok), F.lit(True))
+def _close_strings(value: Column, kind: T.DataType) -> Column:
+    """The parsed value under the paper schema."""
+    if isinstance(kind, T.StructType):
+        fields = F.struct(*[_close_strings(value[f.name], f.dataType).alias(f.name) for f in kind.fields])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _close_strings(x, kind.elementType))
+    return value.cast("string") if isinstance(kind, T.StringType) else value
 
-    checks = [json_type(f).isin("STRING", "VOID") for f in STRING_FIELDS]
-    checks += [json_type(f).isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>") for f in STRING_ARRAY_FIELDS]
-    checks += [elements_well_typed(a, fs) for a, fs in NESTED_STRING_FIELDS.items()]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+
+_OPEN_SCHEMA = T.StructType(_open_strings(PAPER_SCHEMA).fields + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def parse_record(text: Column) -> Column:
+    """The paper record in ``text``, or null unless it is a JSON object whose fields fit the paper schema.
+
+    Standard JSON only: no single quotes, no NaN. A key may be repeated; its last value counts.
+    """
+    parsed = F.from_json(text, _OPEN_SCHEMA, _STRICT)
+    good = text.startswith("{") & parsed[_CORRUPT].isNull() & _fits(parsed, PAPER_SCHEMA)
+    return F.when(good, _close_strings(parsed, PAPER_SCHEMA))
 
 
 @F.pandas_udf(_SCAN)
@@ -115,27 +122,15 @@ def dump_elements(dumps: DataFrame, name_col: str = "file_name", body_col: str =
     items = scanned.select("file_name", "s.valid_array", F.explode_outer("s.items").alias("e")).select(
         "file_name", "valid_array", "e.element_no", "e.kind", "e.text"
     )
-    parsed = F.from_json(F.col("text"), _ELEMENT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    with_record = items.withColumn("p", F.when(F.col("kind") == "element", parsed))
-    ok = (
-        (F.col("kind") == "element")
-        & F.col("text").startswith("{")
-        & F.col("p").isNotNull()
-        & F.col(f"p.{_CORRUPT}").isNull()
-        & strings_well_typed(F.col("text"))
-    )
-    record = F.struct(*[F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS])
-    return with_record.select(
+    record = F.when(F.col("kind") == "element", parse_record(F.col("text")))
+    return items.withColumn("record", record).select(
         "file_name",
         "valid_array",
         "element_no",
         "kind",
         "text",
-        F.when(F.col("kind").isNull(), F.lit(None).cast("string"))
-        .when(ok, F.lit("ok"))
-        .otherwise(F.lit("rejected"))
-        .alias("status"),
-        F.when(ok, record).alias("record"),
+        F.when(F.col("record").isNotNull(), F.lit("ok")).when(F.col("kind").isNotNull(), F.lit("rejected")).alias("status"),
+        "record",
     )
 
 
@@ -166,19 +161,17 @@ def read_papers(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     it is exactly one JSON array of objects whose present fields all fit the
     schema. Accepted dumps give one row per element (``file_name`` plus every
     paper field); other dumps give none and are listed in ``rejected_files``.
+    Each body is judged whole before its records become rows.
     """
-    els = dump_elements(dumps)
-    verdict = els.groupBy("file_name").agg(
-        (
-            (F.min(F.col("valid_array").cast("int")) == 1)
-            & (F.count_if(F.col("status") == "rejected") == 0)
-        ).alias("accepted")
+    bodies = dumps.select("file_name", _scan_bodies(F.col("body")).alias("s")).select(
+        "file_name",
+        "s.valid_array",
+        F.transform("s.items", lambda e: F.when(e["kind"] == "element", parse_record(e["text"]))).alias("records"),
     )
-    good = verdict.where(F.col("accepted")).select("file_name")
-    rows = els.where(F.col("status") == "ok").join(good, "file_name", "left_semi")
-    papers = rows.select("file_name", *[F.col(f"record.{c}").alias(c) for c in PAPER_COLUMNS])
-    rejected = verdict.where(~F.col("accepted")).select("file_name")
-    return papers, rejected
+    accepted = F.col("valid_array") & F.forall("records", lambda r: r.isNotNull())
+    # not a filter, which would be pushed below the parser and parse twice
+    papers = bodies.select("file_name", F.inline(F.when(accepted, F.col("records"))))
+    return papers.select("file_name", *PAPER_COLUMNS), bodies.where(~accepted).select("file_name")
 
 
 def ingest_dumps(dumps: DataFrame, papers_path: str, quarantine_path: str) -> DataFrame:

@@ -21,11 +21,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from citeweave.schema import PAPER_SCHEMA
 from citeweave.sources import scan
-from citeweave.sources.dumps import strings_well_typed
+from citeweave.sources.dumps import parse_record
 from citeweave.sources.scan import split_array
 
 # Ship the scanner and this module's UDFs to Python workers by value, so
@@ -35,12 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORD_SEPARATOR = "\n  {"
 
-_CORRUPT = "_corrupt_record"
-_ELEMENT_SCHEMA = T.StructType(PAPER_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 _SCANNED = "file_name string, block bigint, idx bigint, kind string, text string"
-# Splits (of about spark.sql.files.maxPartitionBytes each) whose offsets are
-# broadcast rather than shuffled; beyond it the offsets join is a shuffle.
-MAX_BROADCAST_SPLITS = 200_000
 
 
 def _scan_split_pieces(batches):
@@ -88,27 +81,18 @@ def salvage_files(spark: SparkSession, path: str, record_sep: str = RECORD_SEPAR
     offsets = per_block.select(
         "file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = scanned.join(offsets, ["file_name", "block"]).withColumn(
         "element_no", (F.col("offset") + F.col("idx")).cast("bigint")
     )
-    parsed = F.from_json(F.col("text"), _ELEMENT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    p = numbered.withColumn("p", F.when(F.col("kind") == "element", parsed))
-    ok = (
-        (F.col("kind") == "element")
-        & F.col("text").startswith("{")
-        & F.col("p").isNotNull()
-        & F.col(f"p.{_CORRUPT}").isNull()
-        & strings_well_typed(F.col("text"))
-    )
+    p = numbered.withColumn("p", F.when(F.col("kind") == "element", parse_record(F.col("text"))))
+    ok = F.col("p").isNotNull()
     return p.select(
         "file_name",
         "element_no",
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(ok, F.col("p.id")).alias("id"),
-        F.when(ok, F.col("p.title")).alias("title"),
-        F.when(ok, F.col("p.year")).alias("year"),
-        F.when(ok, F.col("p.references")).alias("references"),
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.col("text")).alias("raw"),
+        F.col("p.id").alias("id"),
+        F.col("p.title").alias("title"),
+        F.col("p.year").alias("year"),
+        F.col("p.references").alias("references"),
+        F.when(~ok, F.col("text")).alias("raw"),
     )

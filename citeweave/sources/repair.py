@@ -28,8 +28,9 @@ def is_single_json_value(text: Column) -> Column:
     marker rejects both trailing text and several comma-joined values.
     """
     probe = F.concat(F.lit("["), text, F.lit(',"__end__"]'))
-    marker = F.try_variant_get(F.try_parse_json(probe), "$[1]", "string")
-    return F.coalesce(marker == F.lit("__end__"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(probe, "array<string>", strict)
+    return F.coalesce((F.size(values) == 2) & (values[1] == "__end__"), F.lit(False))
 
 
 def repair_json(df: DataFrame, text_col: str = "text", key_col: str = "frag_id") -> DataFrame:

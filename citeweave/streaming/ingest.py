@@ -61,4 +61,6 @@ def stream_ingest(
         ingest_batch(batch, papers_path, quarantine_path, report_path)
 
     run_available(stream, process, checkpoint)
-    return spark.read.parquet(report_path).select("file_name", "records_ok", "records_rejected")
+    # file names are partition values, which would be read as numbers where they look like some
+    report = spark.read.schema("records_ok long, records_rejected long, file_name string").parquet(report_path)
+    return report.select("file_name", "records_ok", "records_rejected")

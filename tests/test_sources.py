@@ -191,3 +191,29 @@ def test_string_fields_must_hold_strings(spark):
     papers, rejected = D.read_papers(dumps_df(spark, bodies))
     assert [r.id for r in papers.collect()] == ["b"]
     assert sorted(r.file_name for r in rejected.collect()) == sorted(f"bad{i}.json" for i in range(len(bad)))
+
+
+def test_only_standard_json_with_fitting_types_is_accepted(spark):
+    # Records made up for the test; the first four fit the paper schema.
+    records = [
+        '{"id":"a","doi":"1","doi":"2","title":"t"}', '{"id":"a","indexed_abstract":{"a":[1]}}', "{}",
+        '{"id":null,"references":["x",null],"fos":[{"name":"x","w":1}]}',
+        "{'id':'a'}", '{"fos":[{"w":NaN}]}', '{"fos":[{"w":"NaN"}]}', '{"indexed_abstract":5}', '{"indexed_abstract":[1]}',
+        '{"id":"a","doi":"1","doi":"2","title":5}', '{"references":["x",3]}', '{"authors":[{"id":1}]}', '{"year":1.5}',
+    ]
+    dumps = dumps_df(spark, {str(i): f"[{r}]" for i, r in enumerate(records)})
+    good = {"0", "1", "2", "3"}
+    assert {r.file_name for r in D.salvage_records(dumps).where("status = 'ok'").collect()} == good
+    papers, rejected = D.read_papers(dumps)
+    assert {r.file_name for r in papers.collect()} == good
+    assert {r.file_name for r in rejected.collect()} == {str(i) for i in range(4, len(records))}
+    assert "Join" not in papers._jdf.queryExecution().toString()
+
+
+def test_repair_json_follows_the_json_standard(spark):
+    texts = {
+        '{"a":1,"a":2}': "fixed", ' {"a":{"b":1,"b":2}} ': "fixed", '{"a":1} x': "fixed", "{'a':1}": "invalid",
+        '{"a":NaN}': "invalid", '{"a":1},{"b":2}': "invalid", '{"a":1} {"b":2}': "invalid", "[1,2] 3": "fixed",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "frag_id long, text string")
+    assert [r.status for r in repair_json(rows).orderBy("frag_id").collect()] == list(texts.values())

@@ -101,3 +101,9 @@ def test_ingest_stream_survives_a_failed_batch(spark, data_root, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{scratch}/p").count() == spark.read.parquet(f"{scratch}/bp").count()
     assert spark.read.parquet(f"{scratch}/q").count() == spark.read.parquet(f"{scratch}/bq").count()
+
+
+def test_file_names_that_look_like_numbers_stay_text(spark, scratch):
+    spark.createDataFrame([("007", "[{}]"), ("010", "[]")], "file_name string, body string").write.parquet(f"{scratch}/in")
+    got = stream_ingest(spark, f"{scratch}/in/*.parquet", *(f"{scratch}/{x}" for x in ("p", "q", "r", "ck")))
+    assert sorted(map(tuple, got.collect())) == [("007", 1, 0), ("010", 0, 0)]
