@@ -71,17 +71,17 @@ def titled_edges(edges: DataFrame, vertices: DataFrame, hot: list | None = None)
     return both.select("source", "target")
 
 
-def number_edges(edges: DataFrame, buckets: int = 64, max_copies_per_row: int = 100_000) -> DataFrame:
+def number_edges(edges: DataFrame, pairs_per_range: int = 500_000, max_copies_per_row: int = 100_000) -> DataFrame:
     """Gap-free edge ids ``e0, e1, ...`` in (src, dst) order: ``edge_id, source, target``.
 
-    Repeated edges are first counted per (src, dst) pair, which combines
-    map-side. Pairs are cut into ``buckets`` ranges at approximate quantiles of
-    a key that orders them as (src, dst) does, so even one vertex with very
-    many edges spans several ranges. Each range is numbered in its own task and
-    the running total of earlier ranges (``buckets`` numbers, brought to the
-    driver) is added. A pair repeated more than ``max_copies_per_row`` times is
-    cut into chunks spread over tasks before its copies are numbered. No step
-    orders all edges in one partition.
+    Repeated edges are first counted per (src, dst) pair, which combines map-side.
+    Pairs are cut into ranges of about ``pairs_per_range`` at approximate quantiles
+    of a key that orders them as (src, dst) does, so even one vertex with very many
+    edges spans several ranges. Each range is numbered in its own task and the
+    running total of earlier ranges (one number each, brought to the driver) is
+    added. Before copies are numbered, pairs are cut into chunks of at most
+    ``max_copies_per_row`` copies, which are spread over tasks. No step orders all
+    edges in one partition.
     """
     # The pairs are read three times (quantiles, range totals, numbering), so
     # they are materialised once.
@@ -91,13 +91,13 @@ def number_edges(edges: DataFrame, buckets: int = 64, max_copies_per_row: int =
     # ranges of (src, dst).
     key = F.col("src").cast("double") * F.lit(4294967296.0) + (F.col("dst") + F.lit(2147483648)).cast("double")
     keyed = pairs.withColumn("key", key)
+    buckets = pairs.count() // pairs_per_range + 1
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(keyed.approxQuantile("key", probs, 0.001))) if probs else []
     bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     bucketed = keyed.withColumn("bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col("key"))))
-    stats = bucketed.groupBy("bucket").agg(F.sum("mult").alias("n"), F.max("mult").alias("top")).collect()
+    stats = bucketed.groupBy("bucket").agg(F.sum("mult").alias("n")).collect()
     totals = {r["bucket"]: r["n"] for r in stats}
-    largest = max((r["top"] for r in stats), default=0)
     start, offsets = 0, []
     for b in range(len(bounds) + 1):
         offsets.append(start)
@@ -110,18 +110,18 @@ def number_edges(edges: DataFrame, buckets: int = 64, max_copies_per_row: int =
         "mult",
         (F.coalesce(F.sum("mult").over(w), F.lit(0)) + F.element_at(offset_arr, F.col("bucket") + 1)).alias("first"),
     )
-    if largest > max_copies_per_row:
-        chunk = F.lit(max_copies_per_row).cast("bigint")
-        parts = ranged.select(
-            "src", "dst", "mult", "first",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("mult") - 1) / chunk).cast("bigint"))).alias("k"),
-        )
-        ranged = parts.select(
+    chunk = F.lit(max_copies_per_row).cast("bigint")
+    last = F.floor((F.col("mult") - 1) / chunk).cast("bigint")
+    ranged = (
+        ranged.select("src", "dst", "mult", "first", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("k"))
+        .repartition("src", "dst", "k")
+        .select(
             "src",
             "dst",
             (F.col("first") + F.col("k") * chunk).alias("first"),
             F.least(chunk, F.col("mult") - F.col("k") * chunk).alias("mult"),
-        ).repartition(max(buckets, 1))
+        )
+    )
     numbered = ranged.select(
         "src", "dst", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("mult") - 1)).alias("n")
     )

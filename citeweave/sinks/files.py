@@ -45,7 +45,9 @@ class Section:
 
 
 def _line(spark: SparkSession, text: str) -> DataFrame:
-    return spark.createDataFrame([(text,)], "value string").coalesce(1)
+    # A local table keeps a partition of its own in a union; one made by coalesce(1)
+    # would be merged with records that are in a single partition too.
+    return spark.sql("SELECT * FROM VALUES (:text) AS t(value)", args={"text": text})
 
 
 def _section_lines(spark: SparkSession, section: Section) -> list[DataFrame]:
@@ -132,9 +134,10 @@ def write_csv(spark: SparkSession, records: DataFrame, path: str) -> None:
     The header is its own first part file; values holding ';', quotes or line
     breaks are quoted, spaces are kept and an empty string is written as "".
     """
-    header = spark.createDataFrame([tuple(records.columns)], ", ".join(f"`{c}` string" for c in records.columns))
+    names = {f"c{i}": c for i, c in enumerate(records.columns)}
+    header = spark.sql(f"SELECT * FROM VALUES ({', '.join(f':{n}' for n in names)})", args=names)
     body = records.select(*[F.col(c).cast("string") for c in records.columns])
-    header.coalesce(1).union(body).write.options(**CSV_OPTIONS).option("header", False).csv(path)
+    header.union(body).write.options(**CSV_OPTIONS).option("header", False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -143,6 +146,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("header", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")  # else a carriage return inside a value could be taken for it
         .option("nullValue", "\u0000")
         .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
         .csv(path)

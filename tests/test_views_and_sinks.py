@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import graph as G
 from citeweave.operators import views as V
 from citeweave.sinks import export as X
+from citeweave.sinks import files
 from citeweave.sinks.files import write_json_array
 from tests.fixtures import hand_made, vid
 
@@ -33,7 +34,7 @@ def test_number_edges_is_gap_free_in_order(spark):
     edges = spark.createDataFrame(
         [(3, 1), (1, 2), (1, 2), (-5, 9), (3, 0), (1, 2), (7, 7)], "src bigint, dst bigint"
     )
-    rows = V.number_edges(edges, buckets=3).collect()
+    rows = V.number_edges(edges, pairs_per_range=2).collect()
     by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
     assert [n for n, _, _ in by_num] == list(range(7))
     assert [(s, t) for _, s, t in by_num] == sorted([(3, 1), (1, 2), (1, 2), (-5, 9), (3, 0), (1, 2), (7, 7)])
@@ -86,7 +87,7 @@ def test_documents_parse(spark, scratch):
 def test_number_edges_with_a_hub_and_a_much_repeated_pair(spark):
     edges = [(5, d) for d in range(400)] + [(-3, 9)] * 250 + [(7, 1), (-2**31, 2**31 - 1), (2**31 - 1, -2**31)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    rows = V.number_edges(df, buckets=8, max_copies_per_row=40).collect()
+    rows = V.number_edges(df, pairs_per_range=3, max_copies_per_row=40).collect()
     by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
     assert [n for n, _, _ in by_num] == list(range(len(edges)))
     assert [(s, t) for _, s, t in by_num] == sorted(edges)
@@ -140,3 +141,16 @@ def test_export_graph_file_sets(spark, scratch):
             else:
                 assert text.splitlines()[0] in ("source;target", "id;color;size")
                 assert text.count("source;target") + text.count("id;color;size") == 1
+
+
+def test_line_breaks_and_single_partitions_read_back(spark, scratch):
+    # Values with every kind of line break, in one partition.
+    values = ["x\ry", "x\r\ny", "x\ny", 'a;"b"', "", " z "]
+    records = spark.createDataFrame([(v, str(i)) for i, v in enumerate(values)], "source string, target string").coalesce(1)
+    files.write_csv(spark, records, f"{scratch}/edges.csv")
+    back = files.read_csv(spark, f"{scratch}/edges.csv", records.schema)
+    assert [r.source for r in back.orderBy("target").collect()] == values
+    texts = records.selectExpr("target", "to_json(struct(target)) AS json").coalesce(1)
+    files.write_json_array(spark, texts, ("target",), f"{scratch}/list.json")
+    back = files.read_document_section(spark, f"{scratch}/list.json", records.select("target").schema)
+    assert sorted(r.target for r in back.collect()) == ["0", "1", "2", "3", "4", "5"]
