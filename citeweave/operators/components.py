@@ -6,12 +6,14 @@ rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC
 2014): each round is a few aggregates and joins over the undirected edge set and
 ends as a forest of stars centred on each component's minimum. Rounds grow as
 O(log^2 n), so a chain of thousands of vertices needs tens of rounds, not
-thousands. Each round's edges are checkpointed to cut the lineage, and the loop
-raises rather than return partial labels if it has not converged.
+thousands. Each round's edges are checkpointed to cut the lineage. Rounds go on as
+long as they change anything.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -21,7 +23,8 @@ from citeweave.operators.graph import HOT_DEGREE, degrees
 from citeweave.operators.skew import DEFAULT_MAX_HOT_KEYS, hot_key_list, lookup_join
 from citeweave.session import checkpoint_root
 
-MAX_ROUNDS = 200
+#: Rounds between two looks at whether the edges still change.
+PROGRESS_ROUNDS = 50
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -130,24 +133,27 @@ def _round_state(und: DataFrame, hub_degree: int, max_hubs: int) -> tuple[bool,
 
 def star_edges(
     edges: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
     hub_degree: int = HOT_DEGREE,
     max_hubs: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Converge ``edges`` to stars: ``a`` (component minimum) to each other member ``b``."""
     und = _materialize(_undirected(edges))
-    for _ in range(max_rounds + 1):
+    seen = None
+    for number in count(1):
         done, hubs = _round_state(und, hub_degree, max_hubs)
         if done:
             return und
         und = _materialize(_small_star(_large_star(und, hubs), hubs))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if number % PROGRESS_ROUNDS == 0:
+            now = und.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+            if now == seen:
+                raise RuntimeError(f"connected components stopped changing after {number} rounds without converging")
+            seen = now
 
 
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
     hub_degree: int = HOT_DEGREE,
 ) -> DataFrame:
     """Label each vertex (``vertices.id``, distinct) with its component.
@@ -156,7 +162,7 @@ def connected_components(
     Vertices with ``hub_degree`` or more neighbours in a round take the
     broadcast path. Output: ``id, component`` for every id of ``vertices``.
     """
-    stars = star_edges(edges, max_rounds, hub_degree)
+    stars = star_edges(edges, hub_degree)
     labels = stars.select(F.col("b").alias("id"), F.col("a").alias("component")).unionByName(
         stars.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
     )
@@ -167,13 +173,13 @@ def connected_components(
     )
 
 
-def graph_components(graph: Graph, max_rounds: int = MAX_ROUNDS, materialize: bool = False) -> DataFrame:
+def graph_components(graph: Graph, materialize: bool = False) -> DataFrame:
     """Component labels of every vertex of ``graph``.
 
     With ``materialize`` the labels are checkpointed, for callers that read
     them several times (sizes, members, reports) instead of rebuilding them.
     """
-    labels = connected_components(graph.vertices, graph.edges, max_rounds)
+    labels = connected_components(graph.vertices, graph.edges)
     return _materialize(labels) if materialize else labels
 
 

@@ -115,9 +115,9 @@ def reference_resolution(papers: DataFrame, paper_ids: DataFrame, row_key: str =
     per_row = rows.select(
         row_key,
         "id",
-        F.coalesce(F.size(non_null), F.lit(0)).cast("bigint").alias("n_refs"),
-        F.coalesce(F.size(F.array_distinct(non_null)), F.lit(0)).cast("bigint").alias("n_distinct"),
-        F.coalesce(F.size(F.filter("references", lambda x: x == F.col("id"))), F.lit(0))
+        F.coalesce(F.array_size(non_null), F.lit(0)).cast("bigint").alias("n_refs"),
+        F.coalesce(F.array_size(F.array_distinct(non_null)), F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.coalesce(F.array_size(F.filter("references", lambda x: x == F.col("id"))), F.lit(0))
         .cast("bigint")
         .alias("n_self"),
         F.col("references").isNull().alias("null_list"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.ids import java_string_hash
@@ -243,34 +243,20 @@ def duplicate_paper_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.duplicate_records(papers)
 
 
-def approx_distinct_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_ids(spark: SparkSession, data_dir: str, log_entries: int = 16) -> DataFrame:
     """Estimated distinct paper ids, vertex ids and cited ids.
 
-    HyperLogLog++ estimates (``rsd`` relative error); an estimate under
-    ``exact_below`` is replaced by the exact count, which is cheap there.
+    Theta sketches of ``2 ** log_entries`` hashes: exact for fewer distinct values,
+    and within about one part in ``2 ** (log_entries / 2)`` beyond.
     """
     papers = graph_papers(spark, data_dir)
-    ids = papers.where(F.col("id").isNotNull()).select("id")
-    cited = papers.select(F.explode("references").alias("r")).where(F.col("r").isNotNull())
-    vid = java_string_hash("id")
-    approx = ids.agg(
-        F.approx_count_distinct("id", rsd).alias("paper_ids"),
-        F.approx_count_distinct(vid, rsd).alias("vertex_ids"),
-    ).first()
-    approx_cited = cited.agg(F.approx_count_distinct("r", rsd).alias("n")).first()["n"]
-    values = {"paper_ids": approx["paper_ids"], "vertex_ids": approx["vertex_ids"], "cited_ids": approx_cited}
-    exact_of = {
-        "paper_ids": lambda: ids.agg(F.count_distinct("id")).first()[0],
-        "vertex_ids": lambda: ids.select(vid.alias("v")).agg(F.count_distinct("v")).first()[0],
-        "cited_ids": lambda: cited.agg(F.count_distinct("r")).first()[0],
-    }
-    for name, exact in exact_of.items():
-        if values[name] < exact_below:
-            values[name] = exact()
-    return spark.createDataFrame(
-        [(values["paper_ids"], values["vertex_ids"], values["cited_ids"])],
-        "paper_ids bigint, vertex_ids bigint, cited_ids bigint",
-    )
+
+    def estimate(value: Column) -> Column:
+        return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries))).cast("bigint")
+
+    ids = papers.agg(estimate(F.col("id")).alias("paper_ids"), estimate(java_string_hash("id")).alias("vertex_ids"))
+    cited = papers.select(F.explode("references").alias("r")).agg(estimate(F.col("r")).alias("cited_ids"))
+    return spark.createDataFrame([(*ids.first(), *cited.first())], "paper_ids bigint, vertex_ids bigint, cited_ids bigint")
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -565,9 +551,12 @@ def notebook_sigma_export(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 
 def read_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly read every dump file; rejected files are logged."""
+    """Strictly read every dump file; rejected files are counted in the log and named in a table."""
     papers, rejected = D.read_papers(load(spark, data_dir, "dump_files"))
-    log.info("rejected dump files: %s", [r["file_name"] for r in rejected.collect()])
+    report = fresh_path(spark, "rejected-dumps")
+    rejected.write.parquet(report)
+    names = spark.read.schema("file_name string").parquet(report)
+    log.info("%s rejected dump files, all named in %s; first: %s", names.count(), report, [r[0] for r in names.take(20)])
     return papers
 
 
