@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from citeweave.graph import Graph
-from citeweave.operators.graph import HOT_DEGREE, degrees
+from citeweave.operators.graph import HOT_DEGREE
 from citeweave.operators.skew import DEFAULT_MAX_HOT_KEYS, hot_key_list, lookup_join
 from citeweave.session import checkpoint_root
 
@@ -27,7 +27,8 @@ from citeweave.session import checkpoint_root
 PROGRESS_ROUNDS = 50
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def write_once(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, for plans that read it several times."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -137,13 +138,13 @@ def star_edges(
     max_hubs: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Converge ``edges`` to stars: ``a`` (component minimum) to each other member ``b``."""
-    und = _materialize(_undirected(edges))
+    und = write_once(_undirected(edges))
     seen = None
     for number in count(1):
         done, hubs = _round_state(und, hub_degree, max_hubs)
         if done:
             return und
-        und = _materialize(_small_star(_large_star(und, hubs), hubs))
+        und = write_once(_small_star(_large_star(und, hubs), hubs))
         if number % PROGRESS_ROUNDS == 0:
             now = und.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
             if now == seen:
@@ -180,7 +181,7 @@ def graph_components(graph: Graph, materialize: bool = False) -> DataFrame:
     them several times (sizes, members, reports) instead of rebuilding them.
     """
     labels = connected_components(graph.vertices, graph.edges)
-    return _materialize(labels) if materialize else labels
+    return write_once(labels) if materialize else labels
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -210,12 +211,15 @@ def component_members(
     graph: Graph, labels: DataFrame, sizes: DataFrame, min_size: int = 1
 ) -> DataFrame:
     """Vertices with degree above 0 that lie in a component of ``min_size`` or more."""
-    linked = degrees(graph.edges).where(F.col("degree") > 0).select("id")
-    kept = large_components(sizes, min_size).select("component")
-    in_kept = lookup_join(
-        labels, kept, "component", "component", "left_semi", hot=_hot_components(sizes)
-    )
-    return in_kept.join(linked, "id", "left_semi").select("id", "component")
+    hot = _hot_components(sizes)
+    kept = large_components(sizes, max(min_size, 2)).select("component")
+    members = lookup_join(labels, kept, "component", "component", "left_semi", hot=hot).select("id", "component")
+    if min_size > 1:
+        return members
+    # alone in its component, a vertex is linked only if it cites itself
+    loops = graph.edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
+    single = labels.join(sizes.where(F.col("size") == 1).select("component"), "component", "left_semi")
+    return members.unionByName(single.join(loops, "id", "left_semi").select("id", "component"))
 
 
 def _hot_components(sizes: DataFrame) -> list:

@@ -158,14 +158,21 @@ def hot_vertices(
     return hot_key_list(degree_table, "id", "degree", min_degree, max_keys)
 
 
-def restrict_edges(edges: DataFrame, vertex_ids: DataFrame, hot: list | None = None) -> DataFrame:
-    """Edges whose two ends are both in ``vertex_ids`` (column ``id``, distinct)."""
+def hot_cited(papers: DataFrame, id_scheme: str = JAVA32) -> list:
+    """The bounded list of much-cited vertex ids, from a sample of the bare references."""
+    return sampled_hot_key_list(all_edges(papers, id_scheme), "dst")
+
+
+def restrict_edges(
+    edges: DataFrame, vertex_ids: DataFrame, hot: list | None = None, ends: tuple[str, ...] = ("src", "dst")
+) -> DataFrame:
+    """Edges whose ``ends``, by default both, are in ``vertex_ids`` (column ``id``, distinct)."""
     ids = vertex_ids.select("id")
     if hot is None:
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("end"))
-        hot = sampled_hot_key_list(ends, "end")
-    by_src = lookup_join(edges, ids, "src", "id", "left_semi", hot=hot)
-    return lookup_join(by_src, ids, "dst", "id", "left_semi", hot=hot)
+        hot = sampled_hot_key_list(edges.select(F.explode(F.array(*ends)).alias("end")), "end")
+    for end in ends:
+        edges = lookup_join(edges, ids, end, "id", "left_semi", hot=hot)
+    return edges
 
 
 def dedup_edges(edges: DataFrame) -> DataFrame:

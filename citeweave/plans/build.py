@@ -80,7 +80,9 @@ class ComponentBuild:
 
 def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) -> ComponentBuild:
     """Find components of the closed graph and keep those of ``min_size`` or more."""
-    closed = G.closed_graph(papers)
+    whole = G.closed_graph(papers)
+    # labels, members and the report all read the edges
+    closed = Graph(whole.vertices, C.write_once(whole.edges))
     labels = C.graph_components(closed, materialize=True)
     sizes = C.component_sizes(labels)
     kept = C.large_components(sizes, min_size)
@@ -173,10 +175,10 @@ def export_graph(
         if fmt == "json":
             written.append((X.SUFFIX_VERTICES_JSON, X.write_vertices_json(spark, g.vertices, out).count()))
             written.append(
-                (X.SUFFIX_EDGES_JSON, X.write_edges_json(spark, g.edges, out, whole.valid_ids, hot).count())
+                (X.SUFFIX_EDGES_JSON, X.write_edges_json(spark, g.edges, out).count())
             )
         else:
-            X.write_edges_csv(spark, g.edges, g.vertices, out, whole.valid_ids, hot)
+            X.write_edges_csv(spark, g.edges, g.vertices, out, hot=hot)
             written.append((X.SUFFIX_EDGES_CSV, count_csv_records(spark, out + X.SUFFIX_EDGES_CSV, 2)))
             X.write_metadata_csv(spark, g.vertices, out)
             written.append((X.SUFFIX_METADATA_CSV, count_csv_records(spark, out + X.SUFFIX_METADATA_CSV, 3)))

@@ -135,7 +135,8 @@ def restrict_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open edges whose two ends are vertex ids of the dump."""
     papers = graph_papers(spark, data_dir)
     ids = G.paper_ids(papers).select(F.col("vertex_id").alias("id")).distinct()
-    return G.restrict_edges(G.all_edges(papers), ids)
+    # every edge starts at a paper of the dump
+    return G.restrict_edges(G.all_edges(papers), ids, hot=G.hot_cited(papers), ends=("dst",))
 
 
 def dedup_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def titled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed edges shown as clean titles of both ends."""
     papers = graph_papers(spark, data_dir)
     g = G.closed_graph(papers)
-    return V.titled_edges(g.edges, g.vertices)
+    return V.titled_edges(g.edges, g.vertices, hot=G.hot_cited(papers))
 
 
 def self_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +163,10 @@ def self_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed edges between different publication years, as year pairs."""
-    g = G.closed_graph(graph_papers(spark, data_dir))
-    return G.contract_edges(g.edges, g.vertices.select("id", F.col("year").alias("label")))
+    papers = graph_papers(spark, data_dir)
+    g = G.closed_graph(papers)
+    years = g.vertices.select("id", F.col("year").alias("label"))
+    return G.contract_edges(g.edges, years, hot=G.hot_cited(papers))
 
 
 def graph_from_year_contraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,14 +414,14 @@ def export_vertices_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_edges_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write closed edges with valid ends as a JSON array of {source, target}."""
     whole = B.build_whole(graph_papers(spark, data_dir))
-    return X.write_edges_json(spark, whole.graph.edges, _out(spark), whole.valid_ids, G.hot_vertices(whole.degrees))
+    return X.write_edges_json(spark, whole.graph.edges, _out(spark))
 
 
 def export_edges_csv(spark: SparkSession, data_dir: str, min_degree: int = 0) -> DataFrame:
     """Write closed edges as source;target clean-title pairs."""
     whole = B.build_whole(graph_papers(spark, data_dir), min_degree)
     return X.write_edges_csv(
-        spark, whole.graph.edges, whole.graph.vertices, _out(spark), whole.valid_ids, G.hot_vertices(whole.degrees)
+        spark, whole.graph.edges, whole.graph.vertices, _out(spark), hot=G.hot_vertices(whole.degrees)
     )
 
 
@@ -486,7 +489,7 @@ def whole_graph_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = B.build_whole(papers)
     out = _out(spark)
     v = X.write_vertices_json(spark, whole.graph.vertices, out).count()
-    e = X.write_edges_json(spark, whole.graph.edges, out, whole.valid_ids, G.hot_vertices(whole.degrees)).count()
+    e = X.write_edges_json(spark, whole.graph.edges, out).count()
     counts = whole.summary.first()
     return spark.createDataFrame(
         [(counts["vertices"], counts["edges"], v, e)],
@@ -499,7 +502,7 @@ def degree_filter_export_csv(spark: SparkSession, data_dir: str, min_degree: int
     whole = B.build_whole(graph_papers(spark, data_dir), min_degree)
     out = _out(spark)
     hot = G.hot_vertices(whole.degrees)
-    e = X.write_edges_csv(spark, whole.graph.edges, whole.graph.vertices, out, whole.valid_ids, hot).count()
+    e = X.write_edges_csv(spark, whole.graph.edges, whole.graph.vertices, out, hot=hot).count()
     m = X.write_metadata_csv(spark, whole.graph.vertices, out).count()
     counts = whole.summary.first()
     return spark.createDataFrame(
@@ -513,12 +516,12 @@ def components_export_json(spark: SparkSession, data_dir: str, min_size: int = M
     papers = graph_papers(spark, data_dir)
     comp = B.build_components(papers, min_size)
     report = B.component_report(papers, comp)
-    B.log_component_report(report)
+    figures = B.log_component_report(report)
     out = _out(spark)
     X.write_vertices_json(spark, comp.graph.vertices, out, ids_only=True)
     X.write_edges_json(spark, comp.graph.edges, out)
     X.write_component_groups(spark, comp.paper_rows, out, comp.sizes)
-    return report
+    return spark.createDataFrame([tuple(figures.values())], report.schema)
 
 
 def notebook_sigma_export(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COPIES_PER_LINE = 1000
 
 
 def part_index():
@@ -51,17 +52,19 @@ def _line(spark: SparkSession, text: str) -> DataFrame:
 
 
 def _section_lines(spark: SparkSession, section: Section) -> list[DataFrame]:
-    recs = section.records
-    text = (
-        F.array_join(F.array_repeat(F.col("json"), F.col(section.mult).cast("int")), ",")
-        if section.mult
-        else F.col("json")
-    )
-    key = F.struct(*[F.col(k) for k in section.keys])
+    recs, keys, text = section.records, list(section.keys), F.col("json")
+    if section.mult:
+        # a much repeated record takes several lines, so that none grows without bound
+        n = F.col(section.mult)
+        chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / COPIES_PER_LINE).cast("bigint"))
+        recs = recs.withColumn("chunk", F.explode(chunks))
+        copies = F.least(F.lit(COPIES_PER_LINE), n - F.col("chunk") * COPIES_PER_LINE).cast("int")
+        keys, text = [*keys, "chunk"], F.array_join(F.array_repeat(F.col("json"), copies), ",")
+    key = F.struct(*keys)
     first = recs.agg(F.min(key).alias("k")).first()["k"]
     parts = [_line(spark, section.opening)]
     if first is not None:
-        first_key = F.struct(*[F.lit(first[k]).alias(k) for k in section.keys])
+        first_key = F.struct(*[F.lit(first[k]).alias(k) for k in keys])
         is_first = key == first_key
         parts.append(recs.where(is_first).select(text.alias("value")))
         parts.append(recs.where(~is_first).select(F.concat(F.lit(","), text).alias("value")))
