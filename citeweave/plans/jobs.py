@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.ids import java_string_hash
+from citeweave.operators import authors as A
 from citeweave.operators import components as C
 from citeweave.operators import graph as G
 from citeweave.operators import projections as P
@@ -662,3 +663,18 @@ def component_rank_by_citations(spark: SparkSession, data_dir: str, k: int = 10)
     g = G.closed_graph(papers)
     labels = C.graph_components(g)
     return S.component_citation_ranking(labels, S.vertex_citations(papers), k)
+
+
+def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers, citations and h-index of every author."""
+    return A.author_impact(load(spark, data_dir, "papers").select("id", "n_citation", "authors"))
+
+
+def author_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research communities: who is linked by writing together, however indirectly."""
+    return A.collaboration_components(load(spark, data_dir, "bylines"))
+
+
+def missing_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cited works that the dump lacks, with what each would join, to choose what to fetch next."""
+    return A.missing_works(load(spark, data_dir, "papers").select("id", "references"))

@@ -2,11 +2,14 @@
 
     python -m citeweave.plans.run INPUT OUT_PREFIX [--mode components|whole]
         [--format json|csv] [--min-degree N] [--min-size N] [--input-format json|parquet]
+        [--viewers]
 
-JSON input is read as multi-line JSON arrays under the fixed paper schema (no
-inference, fail-fast on records that do not fit); Parquet input is a papers
-table. The file set written is that of ``citeweave.plans.build.export_graph``;
-the records per file are printed.
+JSON input is a file or folder of dumps, each an array of paper records. Large dumps
+are read in several splits, and damaged ones give their complete records; what is
+broken is set aside in ``OUT_PREFIX_rejected`` with its file name. Parquet input is a
+papers table. The file set written is that of ``citeweave.plans.build.export_graph``,
+with ``--viewers`` also the laid-out and the node-link document of the whole graph; the
+records per file are printed.
 """
 
 from __future__ import annotations
@@ -15,21 +18,31 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeweave.operators.components import write_once
+from citeweave.operators.graph import all_edges, closed_graph
 from citeweave.plans.build import export_graph
-from citeweave.schema import PAPER_COLUMNS, PAPER_SCHEMA
+from citeweave.schema import CORE_COLUMNS
+from citeweave.session import checkpoint_root
+from citeweave.sinks.export import write_node_link, write_sigma
+from citeweave.sources.raw_dumps import salvage_files
 
 
-def read_dump(spark: SparkSession, path: str, input_format: str = "json") -> DataFrame:
-    """Papers from JSON dump files (one array per file) or a Parquet table."""
+SUFFIX_REJECTED = "_rejected"
+SUFFIX_SIGMA = "_sigma.json"
+SUFFIX_NODE_LINK = "_node_link.json"
+
+
+def read_dump(spark: SparkSession, path: str, out: str, input_format: str = "json") -> DataFrame:
+    """The graph's columns of every complete record of JSON dumps, or of a Parquet table.
+
+    Broken pieces of JSON dumps are written to ``<out>_rejected``.
+    """
     if input_format == "json":
-        return (
-            spark.read.schema(PAPER_SCHEMA)
-            .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .json(path)
-        )
+        pieces = write_once(salvage_files(spark, path))
+        pieces.where("status = 'rejected'").select("file_name", "element_no", "raw").write.parquet(out + SUFFIX_REJECTED)
+        return pieces.where("status = 'ok'").select(*CORE_COLUMNS)
     if input_format == "parquet":
-        return spark.read.parquet(path).select(*PAPER_COLUMNS)
+        return spark.read.parquet(path).select(*CORE_COLUMNS)
     raise ValueError(f"unknown input format {input_format}")
 
 
@@ -42,10 +55,22 @@ def run(
     min_degree: int = 0,
     min_size: int = 50,
     input_format: str = "json",
+    viewers: bool = False,
 ) -> DataFrame:
-    """Read, build and export; returns ``file_suffix, records`` per file written."""
-    papers = read_dump(spark, input_path, input_format)
-    return export_graph(spark, papers, out, fmt, mode, min_degree, min_size)
+    """Read, build and export; returns ``file_suffix, records`` per file written.
+
+    The records of a viewer document are its nodes (laid-out) or links (node-link).
+    """
+    checkpoint_root(spark)
+    papers = read_dump(spark, input_path, out, input_format)
+    files = export_graph(spark, papers, out, fmt, mode, min_degree, min_size)
+    if not viewers:
+        return files
+    graph = closed_graph(papers)
+    nodes = write_sigma(spark, graph.vertices, all_edges(papers), out + SUFFIX_SIGMA)
+    links = write_node_link(spark, graph.vertices, graph.edges, out + SUFFIX_NODE_LINK)
+    written = [(SUFFIX_SIGMA, nodes.count()), (SUFFIX_NODE_LINK, links.count())]
+    return files.unionByName(spark.createDataFrame(written, files.schema))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -57,9 +82,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-degree", type=int, default=0)
     parser.add_argument("--min-size", type=int, default=50)
     parser.add_argument("--input-format", default="json", choices=["json", "parquet"])
+    parser.add_argument("--viewers", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("citeweave").getOrCreate()
-    files = run(spark, args.input, args.out, args.mode, args.format, args.min_degree, args.min_size, args.input_format)
+    files = run(
+        spark, args.input, args.out, args.mode, args.format, args.min_degree, args.min_size, args.input_format, args.viewers
+    )
     for row in files.collect():
         print(f"{args.out}{row.file_suffix}: {row.records} records")
 

@@ -1,4 +1,5 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -217,3 +218,25 @@ def test_repair_json_follows_the_json_standard(spark):
     }
     rows = spark.createDataFrame(list(enumerate(texts)), "frag_id long, text string")
     assert [r.status for r in repair_json(rows).orderBy("frag_id").collect()] == list(texts.values())
+
+
+def test_run_reads_damaged_dumps_in_splits_and_writes_viewer_documents(spark, scratch):
+    from citeweave.plans.run import run
+
+    many = [dict(r, id=f"{r['id']}-{i}", references=[f"p1-{(i + 1) % 60}"]) for i in range(60) for r in RECORDS]
+    text = indented(many)
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/cut.json", "w", encoding="utf-8") as f:
+        f.write(text[:-60])  # the last record is cut off
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.option("lineSep", "\n  {").text(f"{scratch}/in").rdd.getNumPartitions() > 3
+        files = run(spark, f"{scratch}/in", f"{scratch}/out/g", mode="whole", viewers=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.file_suffix: r.records for r in files} == {
+        "_vertices.json": 179, "_edges.json": 179, "_sigma.json": 179, "_node_link.json": 179
+    }
+    rejected = spark.read.parquet(f"{scratch}/out/g_rejected").collect()
+    assert len(rejected) == 1 and rejected[0].file_name.endswith("cut.json")
