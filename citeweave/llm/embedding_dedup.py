@@ -184,9 +184,11 @@ def find_near_duplicates(
         "id", "label", "vector", "cell", "lives", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
+    # one key for each pair of blocks: rows dealt by cell would leave all blocks of a cell in one task
+    task = F.struct("label", "cell", "low", "high")
     path = fresh_path(spark, "vector-links")
     schema = f"id {id_type}, other {id_type}, n long"
-    paired.groupBy("label", "cell", "low", "high").applyInArrow(_compare(min_cosine), schema).write.parquet(path)
+    paired.withColumn("task", task).groupBy("task").applyInArrow(_compare(min_cosine), schema).write.parquet(path)
     found = spark.read.schema(schema).parquet(path)
 
     numbers = found.groupBy("id").agg(F.sum("n").alias("n_links"))

@@ -189,18 +189,21 @@ def nearest_neighbours(
     usable.select("id", "vector").mapInArrow(_to_leaves(tree), schema).write.parquet(path)
     rows = spark.read.schema(schema).parquet(path)
     blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    # one key for each block: rows dealt by leaf would leave all blocks of a leaf in one task
+    task = F.struct("leaf", "block")
     queries = (
         usable.where("asks").select("id", "vector")
         .mapInArrow(_to_bins(tree), f"id {id_type}, vector {vector_type}, leaves array<int>")
         .select("id", "vector", F.explode("leaves").alias("leaf"))
         .join(blocks, "leaf")
         .select("id", "vector", "leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        .select("id", "vector", task.alias("task"))
     )
     offered = rows.join(blocks, "leaf").select(
         "id", "vector", "leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
-    )
+    ).select("id", "vector", task.alias("task"))
     found = (
-        queries.groupBy("leaf", "block").cogroup(offered.groupBy("leaf", "block"))
+        queries.groupBy("task").cogroup(offered.groupBy("task"))
         .applyInArrow(_nearest(neighbours), f"query_id {id_type}, id {id_type}, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
