@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.llm.rows import whole_row
 from citeweave.llm.words import mix, text_slices, word_hashes
 from citeweave.operators.components import star_edges
 from citeweave.session import fresh_path
@@ -176,7 +177,7 @@ def find_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_docs: int = 1000,
-    block_shingles: int = 1_000_000,
+    block_shingles: int = 500_000,
 ) -> DataFrame:
     """Group documents joined by links of similarity: one row per row of ``docs``.
 
@@ -198,9 +199,13 @@ def find_near_duplicates(
     signed = spark.read.schema(schema).parquet(path)
 
     usable = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-    first = usable.groupBy("digest").agg(F.min("id").alias("first"))
+    # written, so that the joins with it can split the rows of a much repeated set
+    path = fresh_path(spark, "repeated-shingle-sets")
+    copies = usable.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies.select("digest", "first").write.parquet(path)
+    first = spark.read.schema(f"digest binary, first {id_type}").parquet(path)
     path = fresh_path(spark, "distinct-shingle-sets")
-    usable.join(first, (usable["digest"] == first["digest"]) & (F.col("id") == F.col("first")), "left_semi").select(
+    usable.join(first, "digest", "left").where(F.coalesce("first", "id") == F.col("id")).select(
         "id", "n_shingles", F.explode("bands").alias("band")
     ).write.parquet(path)
     banded = spark.read.schema(f"id {id_type}, n_shingles long, band long").parquet(path)
@@ -229,11 +234,9 @@ def find_near_duplicates(
 
     return (
         signed.select("id", "n_shingles", "digest").join(first, "digest", "left")
+        .withColumn("first", F.coalesce("first", "id"))
         .join(joined.select(F.col("id").alias("first"), "cluster"), "first", "left")
-        .select(
-            F.col("id").alias(id_col), "n_shingles",
-            F.coalesce("cluster", "first", "id").alias("component_id"),
-        )
+        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("cluster", "first").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
     )
 
@@ -246,5 +249,6 @@ def _members(stars: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest ``doc_id``; columns stay."""
-    dropped = find_near_duplicates(docs, rule).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = find_near_duplicates(docs, rule).where(~F.col("kept")).select(F.col("doc_id").alias("id"))
+    rows = docs.select(F.col("doc_id").alias("id"), whole_row(docs).alias("row"))
+    return rows.join(dropped, "id", "left_anti").select("row.*")
