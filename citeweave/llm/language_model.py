@@ -83,6 +83,16 @@ def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Integers with all their first bytes together, then all second ones: high zero bytes then compress away."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _ask(model: NGramModel, buckets: int) -> Callable[[pa.Table], pa.Table]:
     """The distinct n-grams of a unit, with how often its training texts hold them."""
 
@@ -104,8 +114,8 @@ def _ask(model: NGramModel, buckets: int) -> Callable[[pa.Table], pa.Table]:
         return pa.table({
             "unit": pa.array([table["unit"][0].as_py()] * buckets, pa.int64()),
             "bucket": pa.array(range(buckets), pa.int32()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([number[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([_pack(number[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
         })
 
     return ask
@@ -113,8 +123,8 @@ def _ask(model: NGramModel, buckets: int) -> Callable[[pa.Table], pa.Table]:
 
 def _count(table: pa.Table) -> pa.Table:
     """Add up a bucket's counts over all units and answer each unit in the order of its keys."""
-    asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-    given = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+    asked = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+    given = np.concatenate([_unpack(c, np.uint32) for c in table.column("counts").to_pylist()])
     keys, at = np.unique(np.concatenate(asked), return_inverse=True)
     sums = np.bincount(at, weights=given).astype(np.int64)
     single = keys & np.uint64(1) == 1
@@ -123,7 +133,7 @@ def _count(table: pa.Table) -> pa.Table:
     kind = np.uint32 if sums.max(initial=0) < 2**32 else np.int64
     return pa.table({
         "unit": table.column("unit"), "bucket": table.column("bucket"),
-        "counts": pa.array([a.astype(kind).tobytes() for a in answers], pa.binary()),
+        "counts": pa.array([_pack(a.astype(kind)) for a in answers], pa.binary()),
         "tokens": pa.array([int(sums[single].sum())] * len(asked), pa.int64()),
         "words": pa.array([int(np.count_nonzero(sums[single]))] * len(asked), pa.int64()),
     })
@@ -138,7 +148,7 @@ def _score(model: NGramModel, buckets: int) -> Callable[[pa.Table, pa.Table], pa
         replies = replies.sort_by("bucket")
         sizes = np.bincount(_buckets(keys, buckets), minlength=buckets)
         counts = np.concatenate([
-            np.frombuffer(blob, np.uint32 if len(blob) == 4 * sizes[bucket] else np.int64).astype(np.int64)
+            _unpack(blob, np.uint32 if len(blob) == 4 * sizes[bucket] else np.int64).astype(np.int64)
             for bucket, blob in zip(replies.column("bucket").to_pylist(), replies.column("counts").to_pylist())
         ])
         total, words = (int(replies.column(c).to_numpy().sum()) for c in ("tokens", "words"))
