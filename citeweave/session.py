@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,14 +15,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Uses the directory already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting (and registers it). Raises when neither is
-    set: a machine-local fallback would not survive losing an executor.
+    ``spark.checkpoint.dir`` setting (and registers it). When neither is set, a
+    session that runs in one process gets a new temporary folder; on a cluster this
+    raises, as a machine-local folder would not survive losing an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="citeweave-")
     if not configured:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} (a folder on shared storage) before running iterative jobs"
