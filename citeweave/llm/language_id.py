@@ -139,7 +139,8 @@ def predict_language(text: Column, profiles: LanguageProfiles, min_margin: float
             yield pd.DataFrame([judge(compressors, t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
     judge_all.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(judge_all, RESULT)(text)
+    # marked so that a filter on the result is not moved below it, which would compress every text twice
+    return F.pandas_udf(judge_all, RESULT).asNondeterministic()(text)
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
