@@ -25,6 +25,8 @@ from citeweave.operators.components import star_edges
 from citeweave.session import fresh_path
 
 SKETCH_BITS = 512
+#: Documents with so many links in a round of linking take the path for hubs.
+HUB_LINKS = 1000
 
 
 @dataclass(frozen=True)
@@ -212,7 +214,7 @@ def find_near_duplicates(
 
     pivots = banded.groupBy("band").agg(F.min("id").alias("src"), F.max("id").alias("last")).where("src < last")
     near = banded.join(pivots.select("band", "src"), "band").select("src", F.col("id").alias("dst"), "n_shingles")
-    clusters = _members(star_edges(near.select("src", "dst")))
+    clusters = _members(star_edges(near.select("src", "dst"), hub_degree=HUB_LINKS))
     sized = clusters.join(near.select(F.col("dst").alias("id"), "n_shingles").distinct(), "id")
     blocks = sized.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / block_docs), F.ceil(F.sum("n_shingles") / block_shingles)).alias("blocks")
@@ -230,7 +232,7 @@ def find_near_duplicates(
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
     links = paired.groupBy("cluster", "low", "high").applyInArrow(_block_links(rule), f"src {id_type}, dst {id_type}")
-    joined = _members(star_edges(links))
+    joined = _members(star_edges(links, hub_degree=HUB_LINKS))
 
     return (
         signed.select("id", "n_shingles", "digest").join(first, "digest", "left")
