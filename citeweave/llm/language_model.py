@@ -39,7 +39,7 @@ class NGramModel:
     unseen words share one count. The probabilities after any state sum to one.
     """
 
-    order: int = 2
+    order: int = 3
     prior: float = 200.0
 
     def tokens(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from citeweave.llm.jobs import document_likelihoods
 from citeweave.llm.language_model import NGramModel, score_texts
 
 
@@ -64,3 +65,12 @@ def test_scores_equal_a_plain_model(spark, order, unit):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, F.lit(True)).count() == 0
+
+
+def test_documents_are_scored_with_two_words_of_context(spark, scratch):
+    rows = [(i, "a b c " * 30 if i % 2 else "x b d " * 30) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = document_likelihoods(spark, scratch).collect()
+    plain = Plain([dict(rows)[r.doc_id] for r in found if not r.held_out], 3, 200.0)
+    assert len(found) == 40 and any(r.held_out for r in found)
+    assert all(r.score == pytest.approx(plain.score(dict(rows)[r.doc_id])) for r in found)
