@@ -92,9 +92,12 @@ def scan_versions(
     seen = _ledger(spark, ledger_path).where(F.col("rules") == version).select("blob")
     # one path stands for each unseen blob, so that its content moves and is scanned once
     unseen = (
-        files.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left_anti")
+        files.groupBy("blob").agg(F.min("path").alias("chosen_path")).join(seen, "blob", "left_anti")
+        .withColumnRenamed("blob", "chosen_blob")
     )
-    contents = files.join(unseen.hint("shuffle_hash"), ["path", "blob"], "left_semi")
+    # the path is null where no row of the blob has one
+    chosen = F.col("path").eqNullSafe(F.col("chosen_path")) & (F.col("blob") == F.col("chosen_blob"))
+    contents = files.join(unseen.hint("shuffle_hash"), chosen, "left_semi")
     found = contents.select("path", "blob", find(F.col("content"), rules).alias("spans"))
     found.dropDuplicates(["blob"]).select("blob", F.lit(version).alias("rules"), "spans").write.mode(
         "append"
