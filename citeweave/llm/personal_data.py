@@ -3,10 +3,10 @@
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. These are the seeds. The two words before a seed form a lexical pattern;
 patterns and the identifier-like strings that follow them form a graph, which is
-scored in rounds: a pattern is trusted as far as its distinct followers are known
-to be of one kind, and a string is believed as far as its best pattern is trusted.
-Strings that no fixed pattern covers, such as local phone numbers, are reported
-when a trusted pattern precedes them.
+scored in rounds: a pattern is trusted as far as its followers of known kind are of
+one kind, and a string is believed as far as its best pattern is trusted. Strings
+that no fixed pattern covers, such as local phone numbers, are reported when a
+trusted pattern precedes them and they look like its kind.
 
 Everything is built-in column expressions and joins over the few strings that hold
 a digit or an at sign; texts themselves are not shuffled to find anything.
@@ -33,6 +33,15 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+#: What an identifier that its fixed pattern misses may look like, in lower case:
+#: addresses without a full domain, shortened or masked numbers, local phone numbers.
+SHAPES = {
+    "email": r"@",
+    "ip": r"^(?=.*::|(?:[^.:]*[.:]){3})[0-9a-fx*.:]+$",
+    "card": r"^[0-9x*](?:[\x20-]?[0-9x*]){11,18}$",
+    "phone": r"^\+?[0-9](?:[\x20()./-]*[0-9]){5,14}(?:\x20?(?:x|ext\.?)\x20?[0-9]+)?$",
+}
+
 #: Runs of words that hold a digit or an at sign.
 MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 CONTEXT_WORDS = 2
@@ -83,35 +92,59 @@ def _mentions(text: Column) -> Column:
     return F.filter(F.transform(match_spans(text, MENTION), describe), lambda m: F.length(m["value"]) > 0).cast(MENTIONS)
 
 
-def score_patterns(edges: DataFrame, rounds: int = 3, min_confidence: float = 0.9) -> DataFrame:
-    """Trusted patterns of a pattern-instance graph: ``context, kind, confidence``.
+def _looks_like(value: Column, kind: Column) -> Column:
+    return F.coalesce(*[F.when(kind == k, value.rlike(shape)) for k, shape in SHAPES.items()])
+
+
+def score_patterns(
+    edges: DataFrame, rounds: int = 3, min_confidence: float = 0.9, stray_weight: float = 0.1
+) -> DataFrame:
+    """Trusted patterns of a pattern-instance graph: ``context, kind, confidence, any_shape``.
 
     ``edges`` holds distinct ``context, value`` pairs with the ``kind`` of known
     values, else null. The confidence of a pattern for a kind is the belief in its
-    values' being of that kind, summed and divided by one more than the number of
-    its values, so a pattern needs both purity and support: at 0.9, nine values of
-    one kind and none of another. Values believed in one round count in the next.
+    values' being of that kind, summed and divided by one more than the belief in
+    their being of any kind, so a pattern needs both purity and support: at 0.9, nine
+    values of one kind and none of another. Unknown values that look like the kind
+    count neither way, others ``stray_weight`` against it. ``any_shape`` marks patterns
+    so pure that all their values, known or not, hardly include another: these vouch for
+    values of any look. Values believed in one round count in the next.
     """
-    totals = edges.groupBy("context").agg(F.count("*").alias("n"))
-    known = edges.where(F.col("kind").isNotNull()).select("value", "kind", F.lit(1.0).alias("belief")).distinct()
     unknown = edges.where(F.col("kind").isNull()).select("context", "value")
+    strays = [F.count_if(F.col("kind").isNull() & ~F.col("value").rlike(SHAPES[k])).alias(f"stray_{k}") for k in KINDS]
+    totals = edges.groupBy("context").agg(F.count("*").alias("n"), *strays)
+    known = edges.where(F.col("kind").isNotNull()).select("value", "kind", F.lit(1.0).alias("belief")).distinct()
     pairs = edges.select("context", "value")
     believed, trusted = known, None
     for step in range(rounds):
+        masses = [F.sum(F.when(F.col("kind") == k, F.col("belief")).otherwise(0.0)).alias(k) for k in KINDS]
+        by_kind = F.array(*[
+            F.struct(F.lit(k).alias("kind"), F.col(k).alias("mass"), F.col(f"stray_{k}").alias("strays")) for k in KINDS
+        ])
+        share = F.col("k.mass") / (F.col("n") + 1)
+        confidence = F.col("k.mass") / (F.col("mass") + stray_weight * F.col("k.strays") + 1)
         trusted = (
-            pairs.join(believed, "value")
-            .groupBy("context", "kind")
-            .agg(F.sum("belief").alias("mass"))
+            pairs.join(believed, "value").groupBy("context").agg(*masses, F.sum("belief").alias("mass"))
             .join(totals, "context")
-            .select("context", "kind", (F.col("mass") / (F.col("n") + 1)).alias("confidence"))
+            .select("context", "n", "mass", F.explode(by_kind).alias("k"))
+            .select(
+                "context", "k.kind", F.greatest(confidence, share).alias("confidence"),
+                (share >= min_confidence).alias("any_shape"),
+            )
             .where(F.col("confidence") >= min_confidence)
         )
         if step < rounds - 1:
-            learnt = unknown.join(trusted, "context").groupBy("value", "kind").agg(F.max("confidence").alias("belief"))
+            learnt = vouched_for(unknown, trusted).groupBy("value", "kind").agg(F.max("confidence").alias("belief"))
             believed = known.unionByName(learnt)
     return trusted
 
 
+def vouched_for(unknown: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Rows of ``unknown`` whose ``value`` follows a trusted pattern and looks fit for it."""
+    fits = F.col("any_shape") | _looks_like(F.col("value"), F.col("kind"))
+    return unknown.join(trusted, "context").where(fits)
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Personal data of every row: its id, ``text_key``, ``base`` and ``added`` typed spans.
 
@@ -140,7 +173,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
     trusted = score_patterns(mentions.select("context", "value", "kind").distinct())
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     discovered = (
-        mentions.where(F.col("kind").isNull()).drop("kind").join(trusted, "context")
+        vouched_for(mentions.where(F.col("kind").isNull()).drop("kind"), trusted)
         .groupBy(F.col("id").alias("found_id"), F.col("text_key").alias("found_key"))
         .agg(F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("added"))
     )
