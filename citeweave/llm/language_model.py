@@ -3,8 +3,8 @@
 The states of the automaton are the word sequences seen in training, up to a word
 fewer than the model's order. An arc reads a word seen after its state and has that
 word's smoothed log-probability; a failure arc drops the state's oldest word at the
-cost of its backoff weight. A text is scored in one pass from left to right that
-carries the state and adds up weights.
+cost of its backoff weight. The automaton is not built: the weights that it would
+add from left to right are computed from n-gram counts, for all tokens at once.
 
 The automaton of a large corpus fits into no single task. Texts are therefore dealt
 into units, each unit asks for the arcs that its own texts can take, and counts come
@@ -140,7 +140,7 @@ def _count(table: pa.Table) -> pa.Table:
 
 
 def _score(model: NGramModel, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Build a unit's automaton from the counts it asked for and run its texts through it."""
+    """Weigh every token of a unit's texts by the counts it asked for."""
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         texts = table.column("text").combine_chunks()
