@@ -45,6 +45,20 @@ def test_keeps_clear_documents_and_their_columns(spark):
     assert set(range(240)) <= ids and not ids & {1000, 1001, 1002}
 
 
+def test_rejects_ties_and_keeps_clean_texts_of_every_length(spark):
+    rng = random.Random(2)
+    lengths = [30, 60, 200, 1000, 1900, 3000, 9000]
+    clean = [(2000 + i, _text(rng, lang, n)[:n], lang, None, None) for i, (n, lang) in enumerate((n, x) for n in lengths for x in ENDINGS)]
+    # random characters that no dictionary holds, made up for the test
+    foreign = [(3000 + i, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n // 3)), "xb", None, None) for i, n in enumerate(lengths)]
+    docs = _docs(spark)
+    profiles = language_id.train_profiles(docs)
+    more = spark.createDataFrame(clean + foreign, SCHEMA)
+    found = more.select("doc_id", "lang", language_id.predict_language(F.col("text"), profiles).alias("p")).collect()
+    assert {r.doc_id for r in found if r.p.rejected} == {row[0] for row in foreign}
+    assert all(r.p.lang_pred == r.lang for r in found if r.doc_id < 3000)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in language_id.identify_languages(docs).select("lang_pred", "score").collect()] == [("und", 0.0)]
