@@ -18,6 +18,7 @@ from citeweave.llm import (
     minhash_dedup,
     packing,
     personal_data,
+    phrase_mining,
     secret_scan,
     sentence_pieces,
     url_filter,
@@ -93,3 +94,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language_id.in_fold(F.col("doc_id"), 7, 2)
     scores = language_model.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest collocations of every language of the documents."""
+    return phrase_mining.mine_phrases(read_table(spark, data_dir, "documents"))
