@@ -30,7 +30,9 @@ SAMPLE_DOCS, TRIE_PHRASES, FILTER_BITS = 20_000, MAX_SYMBOLS // 3, 1 << 26
 #: Words with so many occurrences are joined without shuffling their phrases.
 HOT_COUNT = 20_000
 #: Words that a task counts at once.
-CHUNK_WORDS = 1 << 22
+CHUNK_WORDS = 1 << 20
+#: Rows that a task hands over at once.
+ROWS_AT_ONCE = 1 << 16
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -167,10 +169,12 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 PHRASES = "a long, b long, c long, n long"
 
 
-def _phrases(keys: np.ndarray, at: np.ndarray, width: int, n: np.ndarray) -> pa.RecordBatch:
+def _phrases(keys: np.ndarray, at: np.ndarray, width: int, n: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Phrases that start at the positions ``at``, with their counts; ``c`` is 0 in phrases of two."""
-    columns = [keys[at + i] if i < width else np.zeros(len(at), np.uint64) for i in range(3)]
-    return pa.record_batch([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n.astype(np.int64))], names=["a", "b", "c", "n"])
+    for first in range(0, len(at), ROWS_AT_ONCE):
+        some = slice(first, first + ROWS_AT_ONCE)
+        words = [keys[at[some] + i] if i < width else np.zeros(len(at[some]), np.uint64) for i in range(3)]
+        yield pa.record_batch([*[pa.array(w.view(np.int64)) for w in words], pa.array(n[some].astype(np.int64))], names=["a", "b", "c", "n"])
 
 
 def _count_phrases(width: int, common, parts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -192,12 +196,12 @@ def _count_phrases(width: int, common, parts) -> Callable[[Iterator[pa.RecordBat
                 n, at = np.bincount(states), np.zeros(int(states.max(initial=0)) + 1, np.int64)
                 at[states] = np.arange(len(states))
                 accepted = np.flatnonzero(n[1:]) + 1
-                yield _phrases(keys, at[accepted], width, n[accepted])
+                yield from _phrases(keys, at[accepted], width, n[accepted])
                 whole &= states == 0
             at = np.flatnonzero(whole)
             marks = pairs[at] if width == 2 else pair_keys(pairs[at], keys[at + 2])
             _, first, n = np.unique(marks, return_index=True, return_counts=True)
-            yield _phrases(keys, at[first], width, n)
+            yield from _phrases(keys, at[first], width, n)
 
     return count
 
