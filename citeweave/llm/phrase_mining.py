@@ -30,7 +30,9 @@ SAMPLE_DOCS, TRIE_PHRASES, FILTER_BITS = 20_000, MAX_SYMBOLS // 3, 1 << 26
 #: Words with so many occurrences are joined without shuffling their phrases.
 HOT_COUNT = 20_000
 #: Words that a task counts at once.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
+#: Bytes of text that are cut into words at once.
+SLICE_BYTES = 1 << 19
 #: Rows that a task hands over at once.
 ROWS_AT_ONCE = 1 << 16
 
@@ -60,11 +62,11 @@ class Words:
 
 
 def language_words(batch: pa.RecordBatch) -> Iterator[Words]:
-    """The words of a batch with ``lang`` and ``text``, a few megabytes of text at a time."""
+    """The words of a batch with ``lang`` and ``text``, a part of the text at a time."""
     langs = batch.column("lang").dictionary_encode()
     seeds = [int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in langs.dictionary.to_pylist()]
     seeds = np.array(seeds, np.uint64)[langs.indices.to_numpy()]
-    for first, raw, at in text_slices(batch.column("text")):
+    for first, raw, at in text_slices(batch.column("text"), SLICE_BYTES):
         text = _LOWER[raw]
         hashes, counts = word_hashes(text, at)
         inside = np.concatenate([[False], ~_BLANK[raw], [False]])
