@@ -35,6 +35,15 @@ def author_impact(papers: DataFrame) -> DataFrame:
     )
 
 
+def papers_of_top_author(papers: DataFrame) -> DataFrame:
+    """The distinct papers (``paper_id``) of the author with the most, or with the lowest id of those."""
+    wrote = papers.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("paper_id"), F.explode(author_ids(F.col("authors"))).alias("author_id")
+    ).distinct()
+    top = wrote.groupBy("author_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "author_id").limit(1)
+    return wrote.join(F.broadcast(top), "author_id", "left_semi").select("paper_id")
+
+
 def collaboration_components(bylines: DataFrame) -> DataFrame:
     """Connected components of the co-author graph: ``author_id, component, size``.
 

@@ -18,7 +18,10 @@ from citeweave.functions.ids import java_string_hash
 from citeweave.operators import authors as A
 from citeweave.operators import components as C
 from citeweave.operators import graph as G
+from citeweave.operators import influence as I
+from citeweave.operators import network as N
 from citeweave.operators import projections as P
+from citeweave.operators import settle as T
 from citeweave.operators import stats as S
 from citeweave.operators import views as V
 from citeweave.operators.skew import lookup_join
@@ -251,15 +254,16 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, log_entries: int = 1
     """Estimated distinct paper ids, vertex ids and cited ids.
 
     Theta sketches of ``2 ** log_entries`` hashes: exact for fewer distinct values,
-    and within about one part in ``2 ** (log_entries / 2)`` beyond.
+    and within about one part in ``2 ** (log_entries / 2)`` beyond. A sketch skips empty
+    strings, so ids get a character in front.
     """
     papers = graph_papers(spark, data_dir)
 
     def estimate(value: Column) -> Column:
         return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries))).cast("bigint")
 
-    ids = papers.agg(estimate(F.col("id")).alias("paper_ids"), estimate(java_string_hash("id")).alias("vertex_ids"))
-    cited = papers.select(F.explode("references").alias("r")).agg(estimate(F.col("r")).alias("cited_ids"))
+    ids = papers.agg(estimate(F.concat(F.lit("-"), "id")).alias("paper_ids"), estimate(java_string_hash("id")).alias("vertex_ids"))
+    cited = papers.select(F.explode("references").alias("r")).agg(estimate(F.concat(F.lit("-"), "r")).alias("cited_ids"))
     return spark.createDataFrame([(*ids.first(), *cited.first())], "paper_ids bigint, vertex_ids bigint, cited_ids bigint")
 
 
@@ -678,3 +682,55 @@ def author_collaboration_components(spark: SparkSession, data_dir: str) -> DataF
 def missing_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cited works that the dump lacks, with what each would join, to choose what to fetch next."""
     return A.missing_works(load(spark, data_dir, "papers").select("id", "references"))
+
+
+# The network on exact ids --------------------------------------------------------
+
+
+def _network(spark: SparkSession, data_dir: str) -> N.Network:
+    return N.paper_network(load(spark, data_dir, "papers").select("id", "references"))
+
+
+def citation_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each paper lies in the core: the highest degree filter it survives when repeated to the end."""
+    network = _network(spark, data_dir)
+    return network.named(T.core_numbers(network))
+
+
+def paper_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paper's share of influence, where a citation from an influential paper counts for more."""
+    network = _network(spark, data_dir)
+    return network.named(I.influence(network))
+
+
+def shortest_citation_paths(spark: SparkSession, data_dir: str, sources: DataFrame | None = None) -> DataFrame:
+    """The fewest citation links from each paper to the ``sources`` (``paper_id``), and the next paper on the way.
+
+    Without ``sources``, they are the papers of the author with the most papers.
+    """
+    network = _network(spark, data_dir)
+    if sources is None:
+        sources = A.papers_of_top_author(load(spark, data_dir, "papers").select("id", "authors"))
+    found = T.shortest_paths(network, network.nodes.join(sources, "paper_id", "left_semi"))
+    return network.named(network.named(found), "next", "next_id")
+
+
+def size_limited_clusters(spark: SparkSession, data_dir: str, max_size: int = 100) -> DataFrame:
+    """Connected groups of at most ``max_size`` papers, so that large components can be shown in parts."""
+    network = _network(spark, data_dir)
+    clusters = N.limited_clusters(network.nodes, network.links(), max_size)
+    for column in ("component", "cluster"):
+        clusters = network.named(clusters, column, column)
+    return network.named(clusters)
+
+
+def related_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each paper, the ``k`` papers most often cited together with it."""
+    network = _network(spark, data_dir)
+    return network.named(network.named(I.cited_together(network, k)), "related", "related_id")
+
+
+def citation_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the papers linked to each paper are linked to each other."""
+    network = _network(spark, data_dir)
+    return network.named(I.triangles(network))

@@ -54,3 +54,10 @@ def test_json_records_parse_in_key_order(spark, data_root):
     for r in got:
         doc = json.loads(r.json)
         assert list(doc) == ["id", "label"] and doc == {"id": r.id, "label": labelled[r.id]}
+
+
+def test_empty_ids_are_counted(spark, scratch):
+    rows = [("", None, None, ["", "x"]), ("a", None, None, ["y"]), ("b", None, None, None), (None, None, None, None)]
+    papers = spark.createDataFrame(rows, "id string, title string, year bigint, `references` array<string>")
+    papers.write.parquet(f"{scratch}/papers.parquet")
+    assert tuple(jobs.approx_distinct_ids(spark, scratch).first()) == (3, 3, 3)
