@@ -165,10 +165,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
     rows = spark.read.schema(
         f"id {docs.schema[id_col].dataType.simpleString()}, text_key binary, base {TYPED_SPANS}, mentions {MENTIONS}"
     ).parquet(path)
-    covering = F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    mentions = rows.select("id", "text_key", "base", F.explode("mentions").alias("m")).select(
-        "id", "text_key", "m.start", "m.end", "m.context",
-        F.lower("m.value").alias("value"), F.get(covering, F.lit(0))["kind"].alias("kind"),
+
+    def with_kind(m: Column) -> Column:
+        covering = F.filter("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
+        return F.struct(m.alias("m"), F.get(covering, F.lit(0))["kind"].alias("kind"))
+
+    # kinds are looked up before mentions become rows, so that no row carries all spans of its text
+    mentions = rows.select("id", "text_key", F.explode(F.transform("mentions", with_kind)).alias("x")).select(
+        "id", "text_key", "x.m.start", "x.m.end", "x.m.context", F.lower("x.m.value").alias("value"), "x.kind"
     ).where(F.col("context") != "")
     trusted = score_patterns(mentions.select("context", "value", "kind").distinct())
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
