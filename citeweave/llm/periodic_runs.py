@@ -184,7 +184,9 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
     cut = texts.mapInArrow(
         _cut(min_length), f"id {id_type}, version long, low long, high long, begin long, at array<bigint>, words binary"
     )
-    fragments = cut.repartition("id", "version", "low", "begin").mapInArrow(
+    # tiles are small but take long, so their number of tasks must not follow their size
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = cut.repartition(tasks, "id", "version", "low", "begin").mapInArrow(
         _solve, f"id {id_type}, version long, period long, first long, end long"
     )
 
