@@ -17,13 +17,20 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.operators.components import write_once
 from citeweave.operators.graph import all_edges, closed_graph
-from citeweave.plans.build import export_graph
+from citeweave.plans.build import build_components, component_report, export_graph
 from citeweave.schema import CORE_COLUMNS
 from citeweave.session import checkpoint_root
-from citeweave.sinks.export import write_node_link, write_sigma
+from citeweave.sinks.export import (
+    write_component_groups,
+    write_edges_json,
+    write_node_link,
+    write_sigma,
+    write_vertices_json,
+)
 from citeweave.sources.raw_dumps import salvage_files
 
 
@@ -73,6 +80,29 @@ def run(
     return files.unionByName(spark.createDataFrame(written, files.schema))
 
 
+def dumps_to_viewers(spark: SparkSession, input_path: str, out: str, min_size: int = 50) -> DataFrame:
+    """From raw dumps to everything a viewer needs, with the counts of the run in one row.
+
+    Writes the component files, the laid-out document and the node-link document under
+    ``out``, and broken pieces to ``<out>_rejected``. Returns ``records`` (repeats and null ids
+    counted), ``rejected``, ``vertices``, ``edges``, ``components`` and ``kept_components``
+    (those of at least ``min_size`` vertices).
+    """
+    checkpoint_root(spark)
+    papers = read_dump(spark, input_path, out)
+    build = build_components(papers, min_size)
+    write_vertices_json(spark, build.graph.vertices, out, ids_only=True)
+    write_edges_json(spark, build.graph.edges, out)
+    write_component_groups(spark, build.paper_rows, out, build.sizes)
+    write_sigma(spark, build.closed.vertices, all_edges(papers), out + SUFFIX_SIGMA)
+    write_node_link(spark, build.closed.vertices, build.closed.edges, out + SUFFIX_NODE_LINK)
+    rejected = spark.read.parquet(out + SUFFIX_REJECTED).count()
+    return component_report(papers, build).select(
+        F.col("papers").alias("records"), F.lit(rejected).cast("bigint").alias("rejected"),
+        "vertices", "edges", "components", "kept_components",
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build and export a citation graph.")
     parser.add_argument("input")
