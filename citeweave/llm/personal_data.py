@@ -18,7 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.rows import whole_row
-from citeweave.llm.spans import SPANS, TYPED_SPANS, count_kind, in_order, match_spans, spans_text, typed
+from citeweave.llm.spans import (
+    SPANS,
+    TYPED_SPANS,
+    bind,
+    count_kind,
+    in_order,
+    match_spans,
+    spans_text,
+    typed,
+    with_reach,
+)
 from citeweave.session import fresh_path
 
 #: In the order in which kinds that start together are listed.
@@ -45,7 +55,6 @@ SHAPES = {
 #: Runs of words that hold a digit or an at sign.
 MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 CONTEXT_WORDS = 2
-CONTEXT_CHARS = 60
 
 MENTIONS = "array<struct<start:int,end:int,value:string,context:string>>"
 
@@ -76,13 +85,12 @@ def base_identifiers(text: Column) -> Column:
 
 
 def _mentions(text: Column) -> Column:
-    """Identifier-like strings, without surrounding punctuation, and the words before them."""
+    """Identifier-like strings, without surrounding punctuation, and the words since the one before."""
 
     def describe(s: Column) -> Column:
         inner = F.regexp_extract(s["value"], r"^[^\p{L}\p{N}+]*+(.*?)[^\p{L}\p{N}]*+$", 1)
         lead = F.length(F.regexp_extract(s["value"], r"^[^\p{L}\p{N}+]*+", 0))
-        begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        words = F.split(F.trim(F.lower(F.substring(text, begin + 1, s["start"] - begin))), r"\s+")
+        words = F.split(F.trim(F.lower(F.regexp_replace(s["before"], r"\s++", " "))), " ")
         context = F.array_join(F.slice(words, -F.least(F.size(words), F.lit(CONTEXT_WORDS)), CONTEXT_WORDS), " ")
         start = s["start"] + lead
         return F.struct(
@@ -92,6 +100,24 @@ def _mentions(text: Column) -> Column:
     return F.filter(F.transform(match_spans(text, MENTION), describe), lambda m: F.length(m["value"]) > 0).cast(MENTIONS)
 
 
+def _kind_mask(spans: Column) -> Column:
+    """A byte for each character up to the last span: the place of its kind in ``KINDS``, from 1, or 0."""
+
+    def stretch(s: Column, reach: Column) -> Column:
+        covered = s["end"] - F.greatest(s["start"], reach)
+        return F.concat(
+            F.repeat(F.lit("0"), s["start"] - reach), F.repeat((s["rank"] + 1).cast("string"), covered)
+        )
+
+    return F.array_join(with_reach(spans, stretch), "").cast("binary")
+
+
+def _kind_within(mask: Column, start: Column, end: Column) -> Column:
+    """The kind of the first span that reaches into a stretch of text; null if none does."""
+    first = F.substring(F.ltrim(F.substring(mask, start + 1, end - start).cast("string"), F.lit("0")), 1, 1)
+    return F.get(F.array(*map(F.lit, KINDS)), first.try_cast("int") - 1)
+
+
 def _looks_like(value: Column, kind: Column) -> Column:
     return F.coalesce(*[F.when(kind == k, value.rlike(shape)) for k, shape in SHAPES.items()])
 
@@ -166,12 +192,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
         f"id {docs.schema[id_col].dataType.simpleString()}, text_key binary, base {TYPED_SPANS}, mentions {MENTIONS}"
     ).parquet(path)
 
-    def with_kind(m: Column) -> Column:
-        covering = F.filter("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
-        return F.struct(m.alias("m"), F.get(covering, F.lit(0))["kind"].alias("kind"))
+    def with_kind(mask: Column) -> Column:
+        return F.transform(
+            "mentions",
+            lambda m: F.struct(m.alias("m"), _kind_within(mask, m["start"], m["end"]).alias("kind")),
+        )
 
     # kinds are looked up before mentions become rows, so that no row carries all spans of its text
-    mentions = rows.select("id", "text_key", F.explode(F.transform("mentions", with_kind)).alias("x")).select(
+    mentions = rows.select("id", "text_key", F.explode(bind(_kind_mask(F.col("base")), with_kind)).alias("x")).select(
         "id", "text_key", "x.m.start", "x.m.end", "x.m.context", F.lower("x.m.value").alias("value"), "x.kind"
     ).where(F.col("context") != "")
     trusted = score_patterns(mentions.select("context", "value", "kind").distinct())
@@ -202,20 +230,22 @@ def report_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlaps merge into the first."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    # four bytes a character, so that a piece is found without reading what precedes it
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        added = F.when(s["start"] >= acc["at"], F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.concat(acc["parts"], F.coalesce(added, F.array().cast("array<string>"))).alias("parts"),
-        )
+    def piece(wide: Column, start: Column, length: Column) -> Column:
+        # the space keeps a byte-order mark at the start of a piece from being taken for one
+        cut = F.concat(F.encode(F.lit(" "), "UTF-32"), F.substring(wide, start * 4 + 1, length * 4))
+        return F.substring(F.decode(cut, "UTF-32"), F.lit(2), length)
+
+    def cover(wide: Column) -> Column:
+        def part(s: Column, reach: Column) -> Column:
+            gap = piece(wide, reach, s["start"] - reach)
+            return F.when(s["start"] >= reach, F.concat(gap, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
 
-    def finish(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(with_reach(spans, part), ""), piece(wide, end, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.encode(text, "UTF-32"), cover)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
