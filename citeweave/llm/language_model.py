@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ class Grams:
 
     A text is its words and one end token. ``sizes`` has the tokens of each text, ``place`` each
     token's place in its text. For ``n`` from 0, ``keys[n]`` are the distinct sequences of
-    ``n + 1`` tokens, a start mark included, ``first[n]`` where each of them ends for the first time,
+    ``n + 1`` tokens, a start mark included, ``last[n]`` a place where each of them ends,
     ``at[n]`` which of them ends at each token, and ``own[n]`` how often training texts hold it.
     Keys of single tokens are odd, others even.
     """
@@ -71,7 +72,7 @@ class Grams:
         self.sizes = sizes + 1
         self.place = np.arange(len(found)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         trains = np.repeat(table.column("trains").to_numpy(), self.sizes)
-        self.keys, self.first, self.at, self.own = [], [], [], []
+        self.keys, self.last, self.at, self.own = [], [], [], []
         key = found | np.uint64(1)
         for n in range(order):
             if n:
@@ -79,13 +80,15 @@ class Grams:
                 key = mix(key + mix(older + np.uint64(n))) & ~np.uint64(1)
             # nearer to the start of a text, the sequence would reach beyond the start mark
             whole = np.flatnonzero(self.place >= n - 1)
-            keys, first, inverse = np.unique(key[whole], return_index=True, return_inverse=True)
+            whole = whole[np.argsort(key[whole])]
+            new = np.diff(key[whole], prepend=key[whole[:1]]) != 0
+            new[:1] = True
             at = np.zeros(len(found), np.int64)
-            at[whole] = inverse
-            self.keys.append(keys)
-            self.first.append(whole[first])
+            at[whole] = np.cumsum(new) - 1
+            self.keys.append(key[whole[new]])
+            self.last.append(whole[new])
             self.at.append(at)
-            self.own.append(np.bincount(inverse, weights=trains[whole], minlength=len(keys)).astype(np.int64))
+            self.own.append(np.add.reduceat(trains[whole], np.flatnonzero(new), dtype=np.int64))
 
     def shorter(self) -> np.ndarray:
         """Keys of all n-grams but the longest; of single tokens if there are no others."""
@@ -95,7 +98,7 @@ class Grams:
         """Which of the longest n-grams other units may hold, by what they hold of the ``shorter`` ones."""
         n = len(self.keys) - 1
         elsewhere = others[len(others) - len(self.keys[n - 1]) :] > 0
-        last = self.first[n]
+        last = self.last[n]
         before = elsewhere[self.at[n - 1][last - 1]] | (self.place[last] == 0)
         return before & elsewhere[self.at[n - 1][last]]
 
@@ -113,7 +116,7 @@ class Automaton:
         states = np.cumsum([BEGIN + 1, *map(len, grams.keys)])  # the state of the first n-gram of each length
         fail, cost = [np.array([EMPTY, EMPTY])], [np.log10([1.0, prior / (texts + prior)])]
         arcs, weights, targets = [], [], []
-        for n, (last, count) in enumerate(zip(grams.first, counts)):
+        for n, (last, count) in enumerate(zip(grams.last, counts)):
             longest = states[n] + np.arange(len(count))
             if n == 0:
                 source, shorter = np.full(len(count), EMPTY), np.full(len(count), EMPTY)
@@ -142,7 +145,9 @@ class Automaton:
         state, weight, left = state.copy(), np.zeros(len(state)), np.arange(len(state))
         while len(left):
             wanted = state[left] * self.n_words + word[left]
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            arc = wanted.copy()  # the arcs of the empty state come first, one for each word
+            deeper = np.flatnonzero(state[left] != EMPTY)
+            arc[deeper] = np.minimum(np.searchsorted(self.arcs, wanted[deeper]), len(self.arcs) - 1)
             hit = self.arcs[arc] == wanted
             weight[left[hit]] += self.weights[arc[hit]]
             state[left[hit]] = self.targets[arc[hit]]
@@ -176,12 +181,12 @@ class Automaton:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Integers of eight bytes, all their first bytes together, then all second ones: zero bytes then compress away."""
-    return values.view(np.uint8).reshape(len(values), 8).T.tobytes()
+    """Integers of eight bytes, compressed with all their first bytes together, then all second ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), 8).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def _request(table: pa.Table, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
