@@ -14,27 +14,45 @@ def author_ids(authors: Column) -> Column:
     return F.array_distinct(F.filter(F.transform(authors, lambda a: a["id"]), lambda i: i.isNotNull() & (i != "")))
 
 
-def author_impact(papers: DataFrame) -> DataFrame:
-    """Per author: ``author_id, papers, citations, h_index``.
+def _impact(rows: DataFrame, published: DataFrame, keys: list[str]) -> DataFrame:
+    """``papers, citations, h_index`` for each combination of ``keys`` in the distinct pairs of ``published``.
 
-    A paper is a distinct non-null id; it has the highest citation count among its rows
-    (0 if all are null) and the authors of any of them. Papers are first counted per
-    citation number, so an author's many papers never gather in one window.
+    A paper has the highest citation count among its ``rows`` (0 if all are null). Papers are
+    first counted per citation number, so the many papers of one key never gather in one window.
     """
-    rows = papers.where(F.col("id").isNotNull())
-    cited = rows.groupBy("id").agg(F.coalesce(F.max("n_citation"), F.lit(0)).alias("citations"))
-    wrote = rows.select("id", F.explode(author_ids(F.col("authors"))).alias("author_id")).distinct()
-    levels = wrote.join(cited, "id").groupBy("author_id", "citations").agg(F.count("*").alias("n"))
-    upwards = Window.partitionBy("author_id").orderBy(F.desc("citations"))
+    cited = rows.groupBy("id").agg(F.coalesce(F.max("n_citation"), F.lit(0)).alias("cited"))
+    levels = published.join(cited, "id").groupBy(*keys, "cited").agg(F.count("*").alias("n"))
+    upwards = Window.partitionBy(*keys).orderBy(F.desc("cited"))
     # so many papers have at least this many citations
-    reached = levels.withColumn("h", F.least("citations", F.sum("n").over(upwards)))
-    return reached.groupBy("author_id").agg(
+    reached = levels.withColumn("h", F.least("cited", F.sum("n").over(upwards)))
+    return reached.groupBy(*keys).agg(
         F.sum("n").alias("papers"),
-        F.sum(F.col("citations") * F.col("n")).alias("citations"),
+        F.sum(F.col("cited") * F.col("n")).alias("citations"),
         F.greatest(F.max("h"), F.lit(0)).alias("h_index"),
     )
 
 
+def author_impact(papers: DataFrame) -> DataFrame:
+    """Per author: ``author_id, papers, citations, h_index``.
+
+    A paper is a distinct non-null id and has the authors of any of its rows.
+    """
+    rows = papers.where(F.col("id").isNotNull())
+    wrote = rows.select("id", F.explode(author_ids(F.col("authors"))).alias("author_id")).distinct()
+    return _impact(rows, wrote, ["author_id"])
+
+
+def venue_impact(papers: DataFrame) -> DataFrame:
+    """Per venue and year: ``venue, year, papers, citations, h_index``.
+
+    A paper counts for each venue and year that stand together in one of its rows. Venue
+    names are compared exactly; rows without a venue name or a year count for none.
+    """
+    rows = papers.where(F.col("id").isNotNull())
+    published = rows.select("id", F.col("venue.raw").alias("venue"), "year").where("venue != '' AND year IS NOT NULL")
+    return _impact(rows, published.distinct(), ["venue", "year"])
+
+
 def papers_of_top_author(papers: DataFrame) -> DataFrame:
     """The distinct papers (``paper_id``) of the author with the most, or with the lowest id of those."""
     wrote = papers.where(F.col("id").isNotNull()).select(

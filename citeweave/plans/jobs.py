@@ -674,6 +674,11 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_impact(load(spark, data_dir, "papers").select("id", "n_citation", "authors"))
 
 
+def venue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers, citations and h-index of every venue and year."""
+    return A.venue_impact(load(spark, data_dir, "papers").select("id", "n_citation", "venue", "year"))
+
+
 def author_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research communities: who is linked by writing together, however indirectly."""
     return A.collaboration_components(load(spark, data_dir, "bylines"))

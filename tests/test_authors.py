@@ -45,6 +45,23 @@ def test_author_impact(spark, folder):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_venue_impact(spark, folder):
+    cited, published = {}, defaultdict(set)
+    for row in spark.read.parquet(f"{folder}/papers.parquet").select("id", "n_citation", "venue", "year").collect():
+        if row.id is not None:
+            cited[row.id] = max(cited.get(row.id, 0), row.n_citation or 0)
+            if row.venue is not None and row.venue.raw and row.year is not None:
+                published[row.venue.raw, row.year].add(row.id)
+    want = set()
+    for key, papers in published.items():
+        counts = sorted((cited[p] for p in papers), reverse=True)
+        want.add((*key, len(papers), sum(counts), sum(c >= i for i, c in enumerate(counts, 1))))
+    found = jobs.venue_impact(spark, folder)
+    assert found.columns == ["venue", "year", "papers", "citations", "h_index"]
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
 def test_collaboration_components(spark, folder):
     lists = [
         [a.id for a in r.authors or [] if a is not None and a.id]
