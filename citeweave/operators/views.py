@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from citeweave.functions.text import clean_title, layout_coordinate
 from citeweave.operators.skew import lookup_join, sampled_hot_key_list
+from citeweave.session import fresh_path
+from citeweave.sinks.files import part_index
 
 # Viewer style constants: every titled vertex is drawn red at size 10.
 STYLE_COLOR = "red"
@@ -71,62 +74,34 @@ def titled_edges(edges: DataFrame, vertices: DataFrame, hot: list | None = None)
     return both.select("source", "target")
 
 
-def number_edges(edges: DataFrame, pairs_per_range: int = 500_000, max_copies_per_row: int = 100_000) -> DataFrame:
+def number_edges(edges: DataFrame, ranges: int | None = None, copies_per_row: int = 100) -> DataFrame:
     """Gap-free edge ids ``e0, e1, ...`` in (src, dst) order: ``edge_id, source, target``.
 
-    Repeated edges are first counted per (src, dst) pair, which combines map-side.
-    Pairs are cut into ranges of about ``pairs_per_range`` at approximate quantiles
-    of a key that orders them as (src, dst) does, so even one vertex with very many
-    edges spans several ranges. Each range is numbered in its own task and the
-    running total of earlier ranges (one number each, brought to the driver) is
-    added. Before copies are numbered, pairs are cut into chunks of at most
-    ``max_copies_per_row`` copies, which are spread over tasks. No step orders all
-    edges in one partition.
+    Edges are written once, sorted, with one range of them in each part file. An edge's
+    number is its row in the file plus the rows of all earlier files, so nothing but one
+    count per file is brought together. Spark chooses the number of ranges unless ``ranges``
+    states it. Repeated edges are counted per pair and spread again in rows of at most
+    ``copies_per_row`` copies, so that a much repeated pair spans several ranges.
     """
-    # The pairs are read three times (quantiles, range totals, numbering), so
-    # they are materialised once.
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).checkpoint(eager=True)
-    # src * 2^32 + (dst + 2^31) orders pairs lexicographically; as a double it
-    # is rounded, but rounding never reverses the order, so ranges of it are
-    # ranges of (src, dst).
-    key = F.col("src").cast("double") * F.lit(4294967296.0) + (F.col("dst") + F.lit(2147483648)).cast("double")
-    keyed = pairs.withColumn("key", key)
-    buckets = pairs.count() // pairs_per_range + 1
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(keyed.approxQuantile("key", probs, 0.001))) if probs else []
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucketed = keyed.withColumn("bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col("key"))))
-    stats = bucketed.groupBy("bucket").agg(F.sum("mult").alias("n")).collect()
-    totals = {r["bucket"]: r["n"] for r in stats}
-    start, offsets = 0, []
-    for b in range(len(bounds) + 1):
-        offsets.append(start)
-        start += totals.get(b, 0)
-    offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    w = Window.partitionBy("bucket").orderBy("src", "dst").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = bucketed.select(
-        "src",
-        "dst",
-        "mult",
-        (F.coalesce(F.sum("mult").over(w), F.lit(0)) + F.element_at(offset_arr, F.col("bucket") + 1)).alias("first"),
-    )
-    chunk = F.lit(max_copies_per_row).cast("bigint")
-    last = F.floor((F.col("mult") - 1) / chunk).cast("bigint")
-    ranged = (
-        ranged.select("src", "dst", "mult", "first", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("k"))
-        .repartition("src", "dst", "k")
-        .select(
-            "src",
-            "dst",
-            (F.col("first") + F.col("k") * chunk).alias("first"),
-            F.least(chunk, F.col("mult") - F.col("k") * chunk).alias("mult"),
-        )
-    )
-    numbered = ranged.select(
-        "src", "dst", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("mult") - 1)).alias("n")
-    )
-    return numbered.select(
-        F.concat(F.lit("e"), F.col("n").cast("string")).alias("edge_id"),
+    spark = edges.sparkSession
+    step = F.lit(copies_per_row).cast("bigint")
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    rows = pairs.select("src", "dst", "mult", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("mult") - 1, step)).alias("k"))
+    order = ["src", "dst", "k"]
+    ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    copies = F.explode(F.array_repeat(F.lit(1), F.least(step, F.col("mult") - F.col("k")).cast("int")))
+    ordered = ranged.sortWithinPartitions(*order).select("src", "dst", copies.alias("copy")).select("src", "dst")
+    path = fresh_path(spark, "ordered-edges")
+    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
+
+    written = spark.read.schema(ordered.schema).parquet(path)
+    placed = written.select("src", "dst", part_index().alias("part"), F.col("_metadata.row_index").alias("row"))
+    counts = sorted(map(tuple, placed.groupBy("part").count().collect()))
+    starts = accumulate((n for _, n in counts), initial=0)
+    firsts = spark.createDataFrame([(part, first) for (part, _), first in zip(counts, starts)], "part int, first bigint")
+    # one row per file
+    return placed.join(F.broadcast(firsts), "part").select(
+        F.concat(F.lit("e"), (F.col("first") + F.col("row")).cast("string")).alias("edge_id"),
         F.col("src").alias("source"),
         F.col("dst").alias("target"),
     )

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from citeweave.functions.ids import JAVA32
 from citeweave.graph import Graph
 from citeweave.operators import components as C
 from citeweave.operators import graph as G
@@ -28,14 +28,6 @@ from citeweave.sinks.files import count_csv_records
 
 log = logging.getLogger("citeweave")
 
-EDGE_SCHEMA = T.StructType(
-    [
-        T.StructField("src", T.LongType()),
-        T.StructField("dst", T.LongType()),
-        T.StructField("relationship", T.StringType()),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class WholeBuild:
@@ -47,9 +39,9 @@ class WholeBuild:
     summary: DataFrame  # one row: min_degree, papers, vertices, edges
 
 
-def build_whole(papers: DataFrame, min_degree: int = 0) -> WholeBuild:
+def build_whole(papers: DataFrame, min_degree: int = 0, id_scheme: str = JAVA32) -> WholeBuild:
     """Closed graph of ``papers``, filtered to ``degree >= min_degree`` when positive."""
-    full = G.closed_graph(papers)
+    full = G.closed_graph(papers, id_scheme)
     filtered, deg = G.min_degree_subgraph(full, min_degree)
     counts = one_row(
         papers=row_count(papers),
@@ -78,16 +70,18 @@ class ComponentBuild:
     min_size: int
 
 
-def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) -> ComponentBuild:
+def build_components(
+    papers: DataFrame, min_size: int = 50, top_k: int = 10, id_scheme: str = JAVA32
+) -> ComponentBuild:
     """Find components of the closed graph and keep those of ``min_size`` or more."""
-    whole = G.closed_graph(papers)
+    whole = G.closed_graph(papers, id_scheme)
     # labels, members and the report all read the edges
     closed = Graph(whole.vertices, C.write_once(whole.edges))
     labels = C.graph_components(closed, materialize=True)
     sizes = C.component_sizes(labels)
     kept = C.large_components(sizes, min_size)
     members = C.component_members(closed, labels, sizes, min_size)
-    paper_rows = C.component_paper_rows(members, G.paper_ids(papers))
+    paper_rows = C.component_paper_rows(members, G.paper_ids(papers, id_scheme))
     groups = C.papers_by_component(paper_rows)
     vertices = kept.select(
         F.col("component").alias("id"),
@@ -97,7 +91,7 @@ def build_components(papers: DataFrame, min_size: int = 50, top_k: int = 10) ->
     )
     # Contracting the closed edges by component label leaves no edge, since an
     # edge's two ends always share a component, so the edge set is empty.
-    no_edges = papers.sparkSession.createDataFrame([], EDGE_SCHEMA)
+    no_edges = papers.sparkSession.createDataFrame([], closed.edges.schema)
     return ComponentBuild(
         closed,
         labels,
@@ -157,6 +151,7 @@ def export_graph(
     mode: str = "whole",
     min_degree: int = 0,
     min_size: int = 50,
+    id_scheme: str = JAVA32,
 ) -> DataFrame:
     """Write the file set of a format and mode; one row per file: ``file_suffix, records``.
 
@@ -164,12 +159,13 @@ def export_graph(
     components json: _vertices.json, _edges.json, _components.json;
     components csv: _cc_edges.csv, _cc_metadata.csv, _components.json.
     Component-mode edge files are empty. The groups file is written in both formats.
+    With ``id_scheme`` ``natural`` the files name vertices by paper id, and no papers merge.
     """
     if fmt not in ("json", "csv") or mode not in ("whole", "components"):
         raise ValueError(f"unknown format/mode {fmt}/{mode}")
     written: list[tuple[str, int]] = []
     if mode == "whole":
-        whole = build_whole(papers, min_degree)
+        whole = build_whole(papers, min_degree, id_scheme)
         g = whole.graph
         hot = G.hot_vertices(whole.degrees)
         if fmt == "json":
@@ -183,7 +179,7 @@ def export_graph(
             X.write_metadata_csv(spark, g.vertices, out)
             written.append((X.SUFFIX_METADATA_CSV, count_csv_records(spark, out + X.SUFFIX_METADATA_CSV, 3)))
     else:
-        comp = build_components(papers, min_size)
+        comp = build_components(papers, min_size, id_scheme=id_scheme)
         log_component_report(component_report(papers, comp))
         g = comp.graph
         if fmt == "json":

@@ -2,14 +2,14 @@
 
     python -m citeweave.plans.run INPUT OUT_PREFIX [--mode components|whole]
         [--format json|csv] [--min-degree N] [--min-size N] [--input-format json|parquet]
-        [--viewers]
+        [--viewers] [--ids java32|natural]
 
 JSON input is a file or folder of dumps, each an array of paper records. Large dumps
 are read in several splits, and damaged ones give their complete records; what is
 broken is set aside in ``OUT_PREFIX_rejected`` with its file name. Parquet input is a
 papers table. The file set written is that of ``citeweave.plans.build.export_graph``,
 with ``--viewers`` also the laid-out and the node-link document of the whole graph; the
-records per file are printed.
+records per file are printed. ``--ids natural`` keeps paper ids as vertex ids, so that none merge.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.ids import JAVA32, NATURAL
 from citeweave.operators.components import write_once
 from citeweave.operators.graph import all_edges, closed_graph
 from citeweave.plans.build import build_components, component_report, export_graph
@@ -63,6 +64,7 @@ def run(
     min_size: int = 50,
     input_format: str = "json",
     viewers: bool = False,
+    id_scheme: str = JAVA32,
 ) -> DataFrame:
     """Read, build and export; returns ``file_suffix, records`` per file written.
 
@@ -70,17 +72,19 @@ def run(
     """
     checkpoint_root(spark)
     papers = read_dump(spark, input_path, out, input_format)
-    files = export_graph(spark, papers, out, fmt, mode, min_degree, min_size)
+    files = export_graph(spark, papers, out, fmt, mode, min_degree, min_size, id_scheme)
     if not viewers:
         return files
-    graph = closed_graph(papers)
-    nodes = write_sigma(spark, graph.vertices, all_edges(papers), out + SUFFIX_SIGMA)
+    graph = closed_graph(papers, id_scheme)
+    nodes = write_sigma(spark, graph.vertices, all_edges(papers, id_scheme), out + SUFFIX_SIGMA)
     links = write_node_link(spark, graph.vertices, graph.edges, out + SUFFIX_NODE_LINK)
     written = [(SUFFIX_SIGMA, nodes.count()), (SUFFIX_NODE_LINK, links.count())]
     return files.unionByName(spark.createDataFrame(written, files.schema))
 
 
-def dumps_to_viewers(spark: SparkSession, input_path: str, out: str, min_size: int = 50) -> DataFrame:
+def dumps_to_viewers(
+    spark: SparkSession, input_path: str, out: str, min_size: int = 50, id_scheme: str = JAVA32
+) -> DataFrame:
     """From raw dumps to everything a viewer needs, with the counts of the run in one row.
 
     Writes the component files, the laid-out document and the node-link document under
@@ -90,11 +94,11 @@ def dumps_to_viewers(spark: SparkSession, input_path: str, out: str, min_size: i
     """
     checkpoint_root(spark)
     papers = read_dump(spark, input_path, out)
-    build = build_components(papers, min_size)
+    build = build_components(papers, min_size, id_scheme=id_scheme)
     write_vertices_json(spark, build.graph.vertices, out, ids_only=True)
     write_edges_json(spark, build.graph.edges, out)
     write_component_groups(spark, build.paper_rows, out, build.sizes)
-    write_sigma(spark, build.closed.vertices, all_edges(papers), out + SUFFIX_SIGMA)
+    write_sigma(spark, build.closed.vertices, all_edges(papers, id_scheme), out + SUFFIX_SIGMA)
     write_node_link(spark, build.closed.vertices, build.closed.edges, out + SUFFIX_NODE_LINK)
     rejected = spark.read.parquet(out + SUFFIX_REJECTED).count()
     return component_report(papers, build).select(
@@ -113,10 +117,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-size", type=int, default=50)
     parser.add_argument("--input-format", default="json", choices=["json", "parquet"])
     parser.add_argument("--viewers", action="store_true")
+    parser.add_argument("--ids", default=JAVA32, choices=[JAVA32, NATURAL])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("citeweave").getOrCreate()
     files = run(
-        spark, args.input, args.out, args.mode, args.format, args.min_degree, args.min_size, args.input_format, args.viewers
+        spark, args.input, args.out, args.mode, args.format, args.min_degree, args.min_size, args.input_format, args.viewers,
+        args.ids,
     )
     for row in files.collect():
         print(f"{args.out}{row.file_suffix}: {row.records} records")

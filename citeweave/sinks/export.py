@@ -10,6 +10,7 @@ Rules carried over from the viewers' needs:
 * JSON vertex files hold titled vertices only, but edge files keep the edges of
   untitled vertices; CSV drops both, since CSV identity is the clean title.
 * Edge files keep only edges whose two ends are valid vertex ids.
+* Vertex ids are written as the graph has them: hashes as numbers, paper ids as strings.
 * Nothing is deduplicated: papers can share a clean title and edges repeat.
 """
 
@@ -53,9 +54,6 @@ METADATA_RECORD = T.StructType(
 COMPONENT_METADATA_RECORD = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("color", T.StringType()), T.StructField("size", T.IntegerType())]
 )
-GROUP_RECORD = T.StructType(
-    [T.StructField("componentId", T.LongType()), T.StructField("papers", T.ArrayType(T.StringType()))]
-)
 SIGMA_NODE = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -84,6 +82,14 @@ NODE_LINK_LINK = T.StructType(
     ]
 )
 
+
+def _with_ids_of(record: T.StructType, table: DataFrame, column: str = "id") -> T.StructType:
+    """``record`` with its vertex ids typed as ``column`` of ``table``: hashes, or paper ids as strings."""
+    kind = table.schema[column].dataType
+    ids = ("id", "source", "target")
+    return T.StructType([T.StructField(f.name, kind if f.name in ids else f.dataType) for f in record.fields])
+
+
 # File names of the viewer exports, each appended to the output prefix.
 SUFFIX_VERTICES_JSON = "_vertices.json"
 SUFFIX_EDGES_JSON = "_edges.json"
@@ -103,12 +109,12 @@ def write_vertices_json(
     if ids_only:
         recs = vertices.select("id", F.to_json(F.struct("id")).alias("json"))
         write_json_array(spark, recs, ("id",), path)
-        return read_document_section(spark, path, ID_RECORD)
+        return read_document_section(spark, path, _with_ids_of(ID_RECORD, vertices))
     recs = labelled(vertices).select(
         "id", F.to_json(F.struct(F.col("id"), F.col("title").alias("label"))).alias("json")
     )
     write_json_array(spark, recs, ("id",), path)
-    return read_document_section(spark, path, VERTEX_RECORD)
+    return read_document_section(spark, path, _with_ids_of(VERTEX_RECORD, vertices))
 
 
 def _edge_pairs(edges: DataFrame) -> DataFrame:
@@ -129,7 +135,7 @@ def write_edges_json(
     kept = restrict_edges(edges, valid_ids, hot=hot) if valid_ids is not None else edges
     path = out + SUFFIX_EDGES_JSON
     write_json_array(spark, _edge_pairs(kept), ("source", "target"), path, mult="mult")
-    return read_document_section(spark, path, EDGE_RECORD)
+    return read_document_section(spark, path, _with_ids_of(EDGE_RECORD, edges, "src"))
 
 
 def write_edges_csv(
@@ -148,7 +154,7 @@ def write_edges_csv(
 
 
 def write_component_edges_csv(spark: SparkSession, group_edges: DataFrame, out: str) -> DataFrame:
-    """``<out>_cc_edges.csv``: numeric ``source;target`` per edge of a contracted graph.
+    """``<out>_cc_edges.csv``: ``source;target`` group labels per edge of a contracted graph.
 
     ``group_edges`` has ``src_group, dst_group``.
     """
@@ -158,7 +164,7 @@ def write_component_edges_csv(spark: SparkSession, group_edges: DataFrame, out:
         group_edges.select(F.col("src_group").alias("source"), F.col("dst_group").alias("target")),
         path,
     )
-    return read_csv(spark, path, EDGE_RECORD)
+    return read_csv(spark, path, _with_ids_of(EDGE_RECORD, group_edges, "src_group"))
 
 
 def write_metadata_csv(spark: SparkSession, vertices: DataFrame, out: str) -> DataFrame:
@@ -174,11 +180,11 @@ def write_metadata_csv(spark: SparkSession, vertices: DataFrame, out: str) -> Da
 
 
 def write_component_metadata_csv(spark: SparkSession, vertices: DataFrame, out: str) -> DataFrame:
-    """``<out>_cc_metadata.csv``: ``id;color;size`` per vertex, id numeric."""
+    """``<out>_cc_metadata.csv``: ``id;color;size`` per vertex, id its vertex id."""
     path = out + SUFFIX_CC_METADATA_CSV
     recs = vertices.select("id", F.lit(STYLE_COLOR).alias("color"), F.lit(STYLE_SIZE).alias("size"))
     write_csv(spark, recs, path)
-    return read_csv(spark, path, COMPONENT_METADATA_RECORD)
+    return read_csv(spark, path, _with_ids_of(COMPONENT_METADATA_RECORD, vertices))
 
 
 def write_component_groups(
@@ -193,7 +199,7 @@ def write_component_groups(
     path = out + SUFFIX_COMPONENTS_JSON
     hot = hot_key_list(sizes, "component", "size", HOT_DEGREE) if sizes is not None else None
     write_groups(spark, paper_rows, path, hot)
-    return read_groups(spark, path)
+    return read_groups(spark, path, paper_rows.schema["component"].dataType.simpleString())
 
 
 def write_sigma(
@@ -227,7 +233,7 @@ def write_sigma(
         ],
         path,
     )
-    return read_document_section(spark, path, SIGMA_NODE, '{"nodes":[', "]")
+    return read_document_section(spark, path, _with_ids_of(SIGMA_NODE, vertices), '{"nodes":[', "]")
 
 
 def write_node_link(spark: SparkSession, vertices: DataFrame, edges: DataFrame, path: str) -> DataFrame:
@@ -249,4 +255,4 @@ def write_node_link(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         ],
         path,
     )
-    return read_document_section(spark, path, NODE_LINK_LINK, ',"links":[', "]}")
+    return read_document_section(spark, path, _with_ids_of(NODE_LINK_LINK, edges, "src"), ',"links":[', "]}")

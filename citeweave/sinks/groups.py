@@ -25,9 +25,17 @@ from citeweave.sinks.files import part_index
 _OPEN, _CLOSE = "[", "]"
 
 
-def _json_string(col: str):
-    # The paper id as a JSON string literal, escaped by Spark's JSON writer.
-    return F.regexp_extract(F.to_json(F.array(F.col(col))), r"^\[(.*)\]$", 1)
+# A JSON string literal.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+
+
+def _json_value(col: str):
+    # The number or string as a JSON literal, escaped by Spark's JSON writer.
+    return F.regexp_extract(F.to_json(F.array(F.col(col))), r"(?s)^\[(.*)\]$", 1)
+
+
+def _parsed(literal, kind: str):
+    return F.from_json(F.concat(F.lit("["), literal, F.lit("]")), f"array<{kind}>").getItem(0)
 
 
 def write_groups(
@@ -56,12 +64,12 @@ def _write(spark: SparkSession, rows: DataFrame, path: str, hot_components: list
     opening = F.concat(
         F.when(F.col("component") == F.lit(first_component), F.lit("")).otherwise(F.lit(",")),
         F.lit('{"componentId":'),
-        F.col("component").cast("string"),
+        _json_value("component"),
         F.lit(',"papers":['),
     )
     line = F.concat(
         F.when(F.col("paper_id") == F.col("lo"), opening).otherwise(F.lit(",")),
-        _json_string("paper_id"),
+        _json_value("paper_id"),
         F.when(F.col("paper_id") == F.col("hi"), F.lit("]}")).otherwise(F.lit("")),
     )
     # Without a part count, adaptive execution may merge neighbouring ranges,
@@ -81,8 +89,11 @@ def _write(spark: SparkSession, rows: DataFrame, path: str, hot_components: list
     header.union(ranged).union(footer).write.text(path)
 
 
-def read_groups(spark: SparkSession, path: str) -> DataFrame:
-    """Read the groups document back: ``componentId, papers`` (sorted)."""
+def read_groups(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+    """Read the groups document back: ``componentId, papers`` (sorted).
+
+    ``id_type`` is the type of the component labels, ``string`` where they are paper ids.
+    """
     lines = (
         spark.read.text(path)
         .select(
@@ -95,8 +106,8 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame:
     )
     # Materialise so each line keeps its position however often the plan reruns.
     lines = lines.checkpoint(eager=True)
-    header = F.regexp_extract("value", r'^,?\{"componentId":(-?\d+),', 1)
-    with_header = lines.withColumn("opened", F.when(header != "", header.cast("bigint")))
+    header = F.regexp_extract("value", rf'(?s)^,?\{{"componentId":(-?\d+|{_STRING}),"papers":', 1)
+    with_header = lines.withColumn("opened", F.when(header != "", _parsed(header, id_type)))
     split_key = ["part", "block"]
     # The last component opened in each split: one row per split.
     last_open = (
@@ -112,12 +123,11 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame:
         incoming[key] = carry
         carry = last_by_split.get(key, carry)
     carried = spark.createDataFrame(
-        [(p, b, c) for (p, b), c in incoming.items()], "part int, block bigint, carried bigint"
+        [(p, b, c) for (p, b), c in incoming.items()], f"part int, block bigint, carried {id_type}"
     )
     in_split = Window.partitionBy(*split_key).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     owned = with_header.join(carried, split_key, "left").withColumn(
         "componentId", F.coalesce(F.last("opened", ignorenulls=True).over(in_split), F.col("carried"))
     )
-    token = F.regexp_extract("value", r'("(?:[^"\\]|\\.)*")(\]\})?$', 1)
-    paper = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>").getItem(0)
-    return owned.groupBy("componentId").agg(F.sort_array(F.collect_list(paper)).alias("papers"))
+    token = F.regexp_extract("value", rf'(?s)({_STRING})(\]\}})?$', 1)
+    return owned.groupBy("componentId").agg(F.sort_array(F.collect_list(_parsed(token, "string"))).alias("papers"))

@@ -34,7 +34,7 @@ def test_number_edges_is_gap_free_in_order(spark):
     edges = spark.createDataFrame(
         [(3, 1), (1, 2), (1, 2), (-5, 9), (3, 0), (1, 2), (7, 7)], "src bigint, dst bigint"
     )
-    rows = V.number_edges(edges, pairs_per_range=2).collect()
+    rows = V.number_edges(edges, ranges=3).collect()
     by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
     assert [n for n, _, _ in by_num] == list(range(7))
     assert [(s, t) for _, s, t in by_num] == sorted([(3, 1), (1, 2), (1, 2), (-5, 9), (3, 0), (1, 2), (7, 7)])
@@ -87,7 +87,7 @@ def test_documents_parse(spark, scratch):
 def test_number_edges_with_a_hub_and_a_much_repeated_pair(spark):
     edges = [(5, d) for d in range(400)] + [(-3, 9)] * 250 + [(7, 1), (-2**31, 2**31 - 1), (2**31 - 1, -2**31)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    rows = V.number_edges(df, pairs_per_range=3, max_copies_per_row=40).collect()
+    rows = V.number_edges(df, ranges=200, copies_per_row=40).collect()
     by_num = sorted((int(r.edge_id[1:]), r.source, r.target) for r in rows)
     assert [n for n, _, _ in by_num] == list(range(len(edges)))
     assert [(s, t) for _, s, t in by_num] == sorted(edges)
@@ -154,3 +154,38 @@ def test_line_breaks_and_single_partitions_read_back(spark, scratch):
     files.write_json_array(spark, texts, ("target",), f"{scratch}/list.json")
     back = files.read_document_section(spark, f"{scratch}/list.json", records.select("target").schema)
     assert sorted(r.target for r in back.collect()) == ["0", "1", "2", "3", "4", "5"]
+
+
+def test_colliding_papers_stay_apart_under_their_own_ids(spark, scratch):
+    from citeweave.plans.build import export_graph
+    from citeweave.sinks.groups import read_groups
+
+    # Made-up papers: "Aa" and "BB" have the same hash, and one id holds quotes and a backslash.
+    odd = 'q"\\;x'
+    rows = [("Aa", "One", 2001, ["BB", odd]), ("BB", "Two", 2002, []), (odd, "Three", 2003, ["Aa", "Aa"]), ("z", "Four", 2004, ["absent"])]
+    papers = spark.createDataFrame(rows, "id string, title string, year bigint, `references` array<string>")
+    assert vid("Aa") == vid("BB")
+    ids, cites = sorted(r[0] for r in rows), sorted([("Aa", "BB"), ("Aa", odd), (odd, "Aa"), (odd, "Aa")])
+
+    for fmt, mode in [("json", "whole"), ("json", "components"), ("csv", "components")]:
+        export_graph(spark, papers, f"{scratch}/{fmt}-{mode}/g", fmt, mode, min_size=2, id_scheme="natural")
+    doc = json.loads(concat_parts(f"{scratch}/json-whole/g_vertices.json"))
+    assert sorted(r["id"] for r in doc) == ids
+    doc = json.loads(concat_parts(f"{scratch}/json-whole/g_edges.json"))
+    assert sorted((r["source"], r["target"]) for r in doc) == cites
+    assert json.loads(concat_parts(f"{scratch}/json-components/g_vertices.json")) == [{"id": "Aa"}]
+    groups = f"{scratch}/csv-components/g_components.json"
+    assert json.loads(concat_parts(groups)) == [{"componentId": "Aa", "papers": ids[:3]}]
+    assert [tuple(r) for r in read_groups(spark, groups, "string").collect()] == [("Aa", ids[:3])]
+    assert concat_parts(f"{scratch}/csv-components/g_cc_metadata.csv").splitlines() == ["id;color;size", "Aa;red;10"]
+
+    g = G.closed_graph(papers, "natural")
+    nodes = X.write_sigma(spark, g.vertices, G.all_edges(papers, "natural"), f"{scratch}/s.json")
+    doc = json.loads(concat_parts(f"{scratch}/s.json"))
+    assert sorted(n["id"] for n in doc["nodes"]) == ids == sorted(r.id for r in nodes.collect())
+    numbered = sorted((int(e["id"][1:]), e["source"], e["target"]) for e in doc["edges"])
+    assert numbered == [(i, *edge) for i, edge in enumerate(cites)]
+    links = X.write_node_link(spark, g.vertices, g.edges, f"{scratch}/n.json")
+    assert sorted((r.source, r.target) for r in links.collect()) == cites
+    contracted = spark.createDataFrame([(odd, "Aa")], "src_group string, dst_group string")
+    assert [tuple(r) for r in X.write_component_edges_csv(spark, contracted, f"{scratch}/c").collect()] == [(odd, "Aa")]
