@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.components import write_once
 from citeweave.operators.network import Network, limited_clusters
+from citeweave.session import fresh_path
 
 BLOCK_NODES, HUB_LINKS = 20_000, 50_000
 VALUES = "node long, value long, via long, changed boolean"
@@ -32,6 +33,17 @@ Neighbours = dict[int, list[tuple[int, int]]]
 Rule = Callable[[Neighbours, dict[int, tuple[int, int | None]]], None]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, for loops that join their own results.
+
+    A checkpoint keeps the size that its plan was estimated to have. Joins multiply these
+    estimates, so in a loop they grow until planning runs out of memory. A table has its true size.
+    """
+    path = fresh_path(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _settled(rule: Rule) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def settle(links: pa.Table, known: pa.Table) -> pa.Table:
         neighbours: Neighbours = defaultdict(list)
@@ -48,6 +60,20 @@ def _settled(rule: Rule) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return settle
 
 
+def _hubs(pairs: DataFrame, hub_links: int) -> DataFrame:
+    return stored(pairs.groupBy("u").count().where(F.col("count") > hub_links).select("u"))
+
+
+def node_blocks(network: Network, pairs: DataFrame, block_nodes: int = BLOCK_NODES, hub_links: int = HUB_LINKS) -> DataFrame:
+    """``u, block``: nodes laid into blocks of about ``block_nodes`` such that linked nodes lie together."""
+    links, hubs = pairs.where("u < v").select(F.col("u").alias("a"), F.col("v").alias("b")), _hubs(pairs, hub_links)
+    if not hubs.isEmpty():  # a hub would draw its whole surroundings into one block
+        links = links.join(hubs, F.col("a") == F.col("u"), "left_anti").join(hubs, F.col("b") == F.col("u"), "left_anti")
+    blocks = -(-network.nodes.count() // block_nodes)
+    clusters = limited_clusters(network.nodes, links, block_nodes)
+    return stored(clusters.select(F.col("node").alias("u"), F.pmod(F.xxhash64("cluster"), F.lit(blocks)).alias("block")))
+
+
 def settle_values(
     network: Network,
     pairs: DataFrame,
@@ -56,30 +82,26 @@ def settle_values(
     hub_rule: Callable[[DataFrame], DataFrame],
     block_nodes: int = BLOCK_NODES,
     hub_links: int = HUB_LINKS,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """The fixpoint ``node, value, via`` that ``rule`` reaches from the values ``start``.
 
     ``pairs`` holds ``u, v, n``: ``v`` is a neighbour of ``u`` over ``n`` links. ``hub_rule``
     takes the neighbours' values of hubs, ``u, own, v, n, value``, and returns ``u, value, via``.
+    ``blocks`` are those of ``node_blocks``, for callers that settle several values.
     """
-    pairs = write_once(pairs)
-    hubs = write_once(pairs.groupBy("u").count().where(F.col("count") > hub_links).select("u"))
+    pairs = stored(pairs)
+    hubs = _hubs(pairs, hub_links)
     has_hubs = not hubs.isEmpty()
-    links = pairs.where("u < v").select(F.col("u").alias("a"), F.col("v").alias("b"))
-    if has_hubs:  # a hub would draw its whole surroundings into one block
-        links = links.join(hubs, F.col("a") == F.col("u"), "left_anti").join(hubs, F.col("b") == F.col("u"), "left_anti")
-    blocks = -(-network.nodes.count() // block_nodes)
-    clusters = limited_clusters(network.nodes, links, block_nodes)
-    block = F.pmod(F.xxhash64("cluster"), F.lit(blocks)).alias("block")
-    home = write_once(clusters.select(F.col("node").alias("u"), block))
+    home = blocks if blocks is not None else node_blocks(network, pairs, block_nodes, hub_links)
     own = pairs.join(hubs, "u", "left_anti") if has_hubs else pairs
-    laid = write_once(own.join(home, "u").select("block", "u", "v", "n"))
-    read_by = write_once(laid.select("block", F.explode(F.array("u", "v")).alias("node")).distinct())
+    laid = stored(own.join(home, "u").select("block", "u", "v", "n"))
+    read_by = stored(laid.select("block", F.explode(F.array("u", "v")).alias("node")).distinct())
 
-    values = write_once(start.select("node", "value", "via", F.lit(True).alias("changed")))
+    values = stored(start.select("node", "value", "via", F.lit(True).alias("changed")))
     while True:
         # only blocks that read a changed value have anything to do
-        active = write_once(read_by.join(values.where("changed"), "node").select("block").distinct())
+        active = stored(read_by.join(values.where("changed"), "node").select("block").distinct())
         known = read_by.join(active, "block", "left_semi").join(values, "node").select(F.col("block").alias("reader"), "node", "value", "via")
         around_nodes = laid.join(active, "block", "left_semi").select(F.col("block").alias("home"), "u", "v", "n")
         now = around_nodes.groupBy("home").cogroup(known.groupBy("reader")).applyInArrow(_settled(rule), VALUES)
@@ -89,11 +111,11 @@ def settle_values(
             found = hub_rule(around.join(held.drop("own_via"), "u", "left")).join(held, "u", "left")
             lower = F.col("own").isNull() | (F.col("value") < F.col("own"))
             now = now.unionByName(found.where(lower).select(F.col("u").alias("node"), "value", "via", F.lit(True).alias("changed")))
-        now = write_once(now.where("changed"))
+        now = stored(now.where("changed"))
         if now.isEmpty():
             return values.select("node", "value", "via")
         kept = values.join(now, "node", "left_anti").withColumn("changed", F.lit(False))
-        values = write_once(kept.unionByName(now))
+        values = stored(kept.unionByName(now))
 
 
 def _lowest_threshold(around: Iterable[tuple[int, int]], own: int) -> int:

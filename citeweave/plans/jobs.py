@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.ids import java_string_hash
 from citeweave.operators import authors as A
 from citeweave.operators import components as C
+from citeweave.operators import cycles as Y
 from citeweave.operators import graph as G
 from citeweave.operators import influence as I
 from citeweave.operators import network as N
@@ -739,3 +740,9 @@ def citation_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the papers linked to each paper are linked to each other."""
     network = _network(spark, data_dir)
     return network.named(I.triangles(network))
+
+
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers that cite each other in a circle, directly or through others: often a sign of faulty references."""
+    network = _network(spark, data_dir)
+    return network.named(network.named(Y.citation_circles(network)), "circle", "circle")
