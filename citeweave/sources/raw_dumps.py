@@ -81,7 +81,7 @@ def salvage_files(spark: SparkSession, path: str, record_sep: str = RECORD_SEPAR
     offsets = per_block.select(
         "file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    numbered = scanned.join(offsets, ["file_name", "block"]).withColumn(
+    numbered = scanned.join(F.broadcast(offsets), ["file_name", "block"]).withColumn(
         "element_no", (F.col("offset") + F.col("idx")).cast("bigint")
     )
     p = numbered.withColumn("p", F.when(F.col("kind") == "element", parse_record(F.col("text"))))
