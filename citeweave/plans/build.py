@@ -41,8 +41,11 @@ class WholeBuild:
 
 def build_whole(papers: DataFrame, min_degree: int = 0, id_scheme: str = JAVA32) -> WholeBuild:
     """Closed graph of ``papers``, filtered to ``degree >= min_degree`` when positive."""
-    full = G.closed_graph(papers, id_scheme)
-    filtered, deg = G.min_degree_subgraph(full, min_degree)
+    whole = G.closed_graph(papers, id_scheme)
+    # degrees, filter, counts and exports all read the graph
+    full = Graph(C.write_once(whole.vertices), C.write_once(whole.edges))
+    kept, deg = G.min_degree_subgraph(full, min_degree)
+    filtered = Graph(C.write_once(kept.vertices), C.write_once(kept.edges)) if min_degree > 0 else kept
     counts = one_row(
         papers=row_count(papers),
         vertices=row_count(filtered.vertices),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import graph as G
 from citeweave.operators import stats as S
+from citeweave.plans.build import build_whole
 from tests.fixtures import hand_made, vid
 
 
@@ -124,3 +125,12 @@ def test_component_citation_ranking_against_brute_force(spark):
     assert got == want
     # Components 5 and 7 both total 14; the larger one ranks first.
     assert [g[1] for g in got] == [1, 5, 7]
+
+
+def test_whole_build_reads_its_papers_once(spark, scratch, capsys):
+    hand_made(spark).write.parquet(f"{scratch}/papers")
+    build = build_whole(spark.read.parquet(f"{scratch}/papers"), 2)
+    assert tuple(build.summary.first()) == (2, 8, 3, 3)
+    for table in (build.graph.vertices, build.graph.edges, build.degrees, build.valid_ids):
+        table.explain()
+    assert "FileScan" not in capsys.readouterr().out
