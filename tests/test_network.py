@@ -199,3 +199,10 @@ def test_triangles(case):
         want[i] = (len(near[i]), closed, closed / pairs if pairs else None)
     found = network.named(I.triangles(network)).collect()
     assert {r.paper_id: (r.links, r.triangles, r.clustering) for r in found} == want
+
+
+def test_papers_are_joined_without_broadcast(spark, capsys):
+    network = N.paper_network(spark.createDataFrame(chain(30), SCHEMA))
+    network.named(network.cites.groupBy("src").count(), "src").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
