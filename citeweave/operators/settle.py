@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.operators.components import write_once
+from citeweave.operators.components import joined_by_shuffle, write_once
 from citeweave.operators.network import Network, limited_clusters
 from citeweave.session import fresh_path
 
@@ -41,7 +41,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, "settled")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return joined_by_shuffle(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def _settled(rule: Rule) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -61,7 +61,8 @@ def _settled(rule: Rule) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def _hubs(pairs: DataFrame, hub_links: int) -> DataFrame:
-    return stored(pairs.groupBy("u").count().where(F.col("count") > hub_links).select("u"))
+    # few, as each has more than hub_links pairs
+    return F.broadcast(stored(pairs.groupBy("u").count().where(F.col("count") > hub_links).select("u")))
 
 
 def node_blocks(network: Network, pairs: DataFrame, block_nodes: int = BLOCK_NODES, hub_links: int = HUB_LINKS) -> DataFrame:
@@ -101,13 +102,14 @@ def settle_values(
     values = stored(start.select("node", "value", "via", F.lit(True).alias("changed")))
     while True:
         # only blocks that read a changed value have anything to do
-        active = stored(read_by.join(values.where("changed"), "node").select("block").distinct())
+        active = F.broadcast(stored(read_by.join(values.where("changed"), "node").select("block").distinct()))
         known = read_by.join(active, "block", "left_semi").join(values, "node").select(F.col("block").alias("reader"), "node", "value", "via")
         around_nodes = laid.join(active, "block", "left_semi").select(F.col("block").alias("home"), "u", "v", "n")
         now = around_nodes.groupBy("home").cogroup(known.groupBy("reader")).applyInArrow(_settled(rule), VALUES)
         if has_hubs:
             around = pairs.join(hubs, "u").join(values.select(F.col("node").alias("v"), "value"), "v")
             held = values.select(F.col("node").alias("u"), F.col("value").alias("own"), F.col("via").alias("own_via"))
+            held = F.broadcast(held.join(hubs, "u", "left_semi"))
             found = hub_rule(around.join(held.drop("own_via"), "u", "left")).join(held, "u", "left")
             lower = F.col("own").isNull() | (F.col("value") < F.col("own"))
             now = now.unionByName(found.where(lower).select(F.col("u").alias("node"), "value", "via", F.lit(True).alias("changed")))

@@ -8,6 +8,7 @@ import pytest
 
 from citeweave.operators import cycles as Y
 from citeweave.operators import network as N
+from citeweave.operators.settle import stored
 from citeweave.plans import jobs
 from tests.test_network import SCHEMA, chain, plain, random_papers, star
 
@@ -73,3 +74,11 @@ def test_job_on_tables(spark, data_root, folder):
     found = jobs.citation_cycles(spark, path)
     assert found.columns == ["paper_id", "circle", "size"]
     assert Counter(map(tuple, found.collect())) == Counter((i, *c) for i, c in circles(rows).items())
+
+
+def test_stored_tables_are_joined_without_broadcast(spark, capsys):
+    table = stored(spark.range(100).toDF("node"))
+    joined = table.where("node > 5").join(spark.range(100).toDF("node"), "node")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and joined.count() == 94
